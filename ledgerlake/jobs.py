@@ -173,3 +173,282 @@ def close_neighbours(spark: SparkSession, data_dir: str, day=None, gap: dt.timed
     d = fraud.resolve_day(wh.loaded, day)
     gap_us = int(gap.total_seconds() * 1_000_000)
     return fraud.close_neighbours(wh, d, gap_us).select("trans_id", "card_num", "trans_date")
+
+
+# ---- stored histories and lookups --------------------------------------------------
+def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators.scd import current_versions as open_versions
+
+    configure(spark)
+    t = open_versions(tables.read_terminal_versions(spark, data_dir)).select(
+        F.lit("terminal").alias("entity"), F.col("terminal_key").alias("version_key"),
+        F.col("terminal_id").alias("natural_id"), "start_dt")
+    c = open_versions(tables.read_client_versions(spark, data_dir)).select(
+        F.lit("client").alias("entity"), F.col("client_key").alias("version_key"),
+        F.col("client_id").alias("natural_id"), "start_dt")
+    return t.unionByName(c)
+
+
+def scd2_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators.scd import history_check
+
+    configure(spark)
+    return (history_check(tables.read_terminal_versions(spark, data_dir), "terminal", "terminal_id", "terminal_key")
+            .unionByName(history_check(tables.read_client_versions(spark, data_dir), "client", "client_id",
+                                       "client_key")))
+
+
+def client_as_of_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (trans_id, trans_date, client) of the feed with the client version valid at that time."""
+    configure(spark)
+    feed = tables.read_card_feed(spark, data_dir).select("trans_id", "trans_date", "client").distinct()
+    versions = tables.read_client_versions(spark, data_dir).select(
+        F.col("client_id").alias("client"), "client_key", "start_dt", "end_dt", "passport_valid_to", "phone")
+    valid = (feed.join(versions, "client")
+             .where((F.col("start_dt") <= F.col("trans_date"))
+                    & (F.col("end_dt").isNull() | (F.col("trans_date") < F.col("end_dt"))))
+             .groupBy("trans_id", "trans_date", "client")
+             .agg(F.max(F.struct("start_dt", "client_key", "passport_valid_to", "phone")).alias("_v")))
+    return (feed.join(valid, ["trans_id", "trans_date", "client"], "left")
+            .select("trans_id", "trans_date", "client", F.col("_v.client_key").alias("client_key"),
+                    F.col("_v.start_dt").alias("version_start"), F.col("_v.passport_valid_to").alias("passport_valid_to"),
+                    F.col("_v.phone").alias("version_phone")))
+
+
+def client_dimension_as_of(spark: SparkSession, data_dir: str,
+                           at: dt.datetime = dt.datetime(2025, 3, 15)) -> DataFrame:
+    from ledgerlake.operators.scd import as_of
+    from ledgerlake.schemas import CLIENT_ATTRS
+
+    wh = _warehouse(spark, data_dir)
+    return as_of(wh.client_history, "client_id", "client_key", CLIENT_ATTRS, at).select(
+        "client_id", "client_key", *CLIENT_ATTRS, "start_dt")
+
+
+def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators.scd import detect_changes as new_tuples
+
+    configure(spark)
+    feed = tables.read_card_feed(spark, data_dir).withColumnRenamed("terminal", "terminal_id")
+    cols = ["terminal_id", "terminal_type", "terminal_city", "terminal_address"]
+    return new_tuples(feed, tables.read_terminal_versions(spark, data_dir), cols)
+
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients of the feed without stored history, keyed max(client_key)+1 .. +n in client order."""
+    from ledgerlake.operators.keys import assign_keys, max_key
+
+    configure(spark)
+    stored = tables.read_client_versions(spark, data_dir)
+    new = (tables.read_card_feed(spark, data_dir).select(F.col("client").alias("client_id"))
+           .where(F.col("client_id").isNotNull()).distinct()
+           .join(stored.select("client_id"), "client_id", "left_anti"))
+    return assign_keys(new, ["client_id"], "client_key", start=max_key(stored, "client_key") + 1) \
+        .select("client_id", "client_key")
+
+
+def terminal_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each terminal version opened by a load: insert or update, and the attributes it changed."""
+    from pyspark.sql import Window
+
+    from ledgerlake.schemas import TERMINAL_ATTRS
+
+    wh = _warehouse(spark, data_dir)
+    v = wh.terminals.versions
+    w = Window.partitionBy("terminal_id").orderBy("start_dt", "terminal_key")
+    prev = F.lag(F.struct(*TERMINAL_ATTRS)).over(w)
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(a).eqNullSafe(F.col(f"_prev.{a}")), F.lit(a)) for a in TERMINAL_ATTRS]))
+    return (v.withColumn("_prev", prev).where(F.col("created_file").isNotNull())
+            .select("terminal_id", F.col("start_dt").alias("valid_from"),
+                    F.when(F.col("_prev").isNull(), "insert").otherwise("update").alias("change_kind"),
+                    F.when(F.col("_prev").isNull(), F.array().cast("array<string>")).otherwise(changed)
+                    .alias("changed")))
+
+
+def card_holder_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded card's current holder, through its open card, account and client versions."""
+    from ledgerlake.functions.columns import fio
+
+    wh = _warehouse(spark, data_dir)
+    cards = (wh.card_history.where(F.col("end_dt").isNull()).groupBy("card_num")
+             .agg(F.max(F.struct("start_dt", "card_key", "account_key")).alias("_c"))
+             .select("card_num", F.col("_c.account_key").alias("account_key")))
+    accounts = wh.account_history.select("account_key", "client_key")
+    clients = wh.client_history.select("client_key", F.col("passport_num").alias("passport"),
+                                       fio().alias("fio"), "phone")
+    return (cards.join(accounts, "account_key", "left").join(clients, "client_key", "left")
+            .select("card_num", "passport", "fio", "phone"))
+
+
+def expiring_documents_watchlist(spark: SparkSession, data_dir: str, day=None, horizon_days: int = 30,
+                                 active_days: int = 7) -> DataFrame:
+    """Clients active in the week up to D whose current passport expires within 30 days after D."""
+    from ledgerlake.functions.columns import fio
+
+    wh = _warehouse(spark, data_dir)
+    d = fraud.resolve_day(wh.loaded, day)
+    end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+    recent = wh.loaded.where(F.col("trans_date") < F.lit(end).cast("timestamp_ntz"))
+    active = (recent.groupBy(F.col("client").alias("client_id"))
+              .agg(F.max("trans_date").alias("last_trans"))
+              .where(F.to_date("last_trans") >= F.lit(d - dt.timedelta(days=active_days - 1))))
+    cur = wh.client_current().where(
+        (F.col("passport_valid_to") >= F.lit(d + dt.timedelta(days=1)))
+        & (F.col("passport_valid_to") <= F.lit(d + dt.timedelta(days=horizon_days))))
+    return (active.join(cur, "client_id")
+            .select("client_id", "passport_num", "passport_valid_to", fio().alias("fio"), "phone", "last_trans"))
+
+
+def expiry_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expiry band of each account contract end and client passport expiry.
+
+    The bounds come from the first file's accepted rows (the file that
+    creates the warehouse); the cut is the end of the period.
+    """
+    wh = _warehouse(spark, data_dir)
+    first_file = wh.feed.agg(F.min("source_file").alias("f")).first()["f"]
+    cut = wh.period[1]
+    first = wh.accepted.where(F.col("source_file") == first_file).agg(
+        F.min("valid_to").alias("a_lo"), F.max("valid_to").alias("a_hi"),
+        F.min("passport_valid_to").alias("c_lo"), F.max("passport_valid_to").alias("c_hi")).first()
+    parts = []
+    for entity, key, col, lo, hi in (("account", "account_num", "valid_to", first["a_lo"], first["a_hi"]),
+                                     ("client", "client", "passport_valid_to", first["c_lo"], first["c_hi"])):
+        e = F.col("expiry")
+        band = (F.when((e >= F.lit(lo)) & (e < F.lit(cut)), "before_cut")
+                .when((e >= F.lit(cut)) & (e <= F.lit(hi)), "from_cut").otherwise("default"))
+        parts.append(wh.loaded.select(F.lit(entity).alias("entity"), F.col(key).alias("natural_id"),
+                                      F.col(col).alias("expiry")).distinct().withColumn("band", band))
+    return parts[0].unionByName(parts[1])
+
+
+def daily_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators.activity import daily_fact_partitions as per_day
+
+    return per_day(_loaded(spark, data_dir))
+
+
+# ---- activity -------------------------------------------------------------------
+def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded transactions as one lazy plan (validation and de-duplication, one shuffle)."""
+    feed = _feed(spark, data_dir)
+    return quality.new_transactions(feed, *quality.feed_period(feed))
+
+
+def _activity(name):
+    from ledgerlake.operators import activity
+
+    fn = getattr(activity, name)
+
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_loaded(spark, data_dir))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+daily_turnover = _activity("daily_turnover")
+terminal_decline_rates = _activity("terminal_decline_rates")
+city_daily_activity = _activity("city_daily_activity")
+top_terminals_by_turnover = _activity("top_terminals_by_turnover")
+client_activity_profile = _activity("client_activity_profile")
+amount_outliers = _activity("amount_outliers")
+impossible_travel_pairs = _activity("impossible_travel_pairs")
+velocity_bursts = _activity("velocity_bursts")
+card_account_moves = _activity("card_account_moves")
+card_sessions = _activity("card_sessions")
+
+
+def approx_distinct_cards_per_terminal(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+
+    return approx.approx_distinct_cards_per_terminal(_loaded(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+
+    return approx.approx_amount_quantiles(_loaded(spark, data_dir))
+
+
+def approx_top_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+
+    return approx.approx_top_terminals(_loaded(spark, data_dir))
+
+
+def review_sample_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import approx
+
+    return approx.review_sample_by_day(_loaded(spark, data_dir))
+
+
+def shared_identity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import identity
+
+    return identity.shared_identity_documents(_loaded(spark, data_dir))
+
+
+def identity_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import identity
+
+    return identity.identity_link_components(_loaded(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import identity
+
+    return identity.name_variants(_loaded(spark, data_dir))
+
+
+# ---- investigation cases ---------------------------------------------------------
+def case_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import cases
+
+    configure(spark)
+    return cases.case_label_conflicts(tables.read_case_outcomes(spark, data_dir))
+
+
+def case_to_transaction_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import cases
+
+    return cases.case_to_transaction_match(tables.read_case_outcomes(spark, data_dir), _loaded(spark, data_dir))
+
+
+def common_point_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import cases
+
+    return cases.common_point_of_compromise(tables.read_case_outcomes(spark, data_dir), _loaded(spark, data_dir))
+
+
+def fraud_report_backfill(spark: SparkSession, data_dir: str, report_ts: dt.datetime | None = None) -> DataFrame:
+    """The daily report of every day of the period, computed in one pass."""
+    wh = _warehouse(spark, data_dir)
+    ts_of = (lambda d: F.lit(report_ts).cast("timestamp_ntz")) if report_ts else \
+        (lambda d: F.to_timestamp_ntz(F.date_add(d, 1)))
+    return fraud.fraud_report_all_days(wh, ts_of).select("report_day", *fraud.REPORT_COLUMNS)
+
+
+def rule_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators import cases
+
+    wh = _warehouse(spark, data_dir)
+    hits = fraud.fraud_report_all_days(wh, lambda d: F.to_timestamp_ntz(F.date_add(d, 1)))
+    return cases.rule_precision_by_label(hits, tables.read_case_outcomes(spark, data_dir))
+
+
+def load_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file, in load order: rows read, rejected, loaded and skipped."""
+    wh = _warehouse(spark, data_dir)
+    read = wh.feed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
+    rejected = (wh.flagged.where(F.size(quality.RULES_COL) > 0).groupBy("source_file")
+                .agg(F.count(F.lit(1)).alias("rows_rejected")))
+    loaded = wh.loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("facts_loaded"))
+    out = (wh.files.join(read, "source_file", "left").join(rejected, "source_file", "left")
+           .join(loaded, "source_file", "left").na.fill(0, ["rows_read", "rows_rejected", "facts_loaded"]))
+    return out.select("source_file", "load_ts", F.col("rows_read").cast("long"),
+                      F.col("rows_rejected").cast("long"), F.col("facts_loaded").cast("long"),
+                      (F.col("rows_read") - F.col("rows_rejected") - F.col("facts_loaded")).cast("long")
+                      .alias("rows_skipped"))

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.time import epoch_micros, hours, minutes, ts_lit
+from ledgerlake.operators.series import BUCKET, HALO, series_window, with_halo
 from ledgerlake.schemas import (
     DECLINE, FRAUD_AMOUNT_PROBING, FRAUD_EXPIRED_CONTRACT, FRAUD_EXPIRED_PASSPORT,
     FRAUD_MULTI_CITY, REPORT_COLUMNS, SUCCESS,
@@ -85,13 +86,19 @@ def expired_documents_all_days(wh, report_ts_of_day) -> DataFrame:
 
 # ---- multi-city -----------------------------------------------------------------
 def _city_pairs(facts: DataFrame, partition: str) -> DataFrame:
-    """Rows whose previous row of the same card differs in city and lies less than an hour before."""
-    w = Window.partitionBy(partition).orderBy("trans_date", "trans_id")
+    """Rows whose previous row of the same card differs in city and lies less than an hour before.
+
+    The card's series is split into time buckets with a one-hour halo, so a
+    hot card is spread over many tasks and every pair is still seen.
+    """
+    h = with_halo(facts, "trans_date", hours(1))
+    w = series_window(partition, ["trans_date", "trans_id"])
     prev_city = F.lag("terminal_city").over(w)
     prev_ts = F.lag("trans_date").over(w)
-    return (facts.withColumn("_prev_city", prev_city).withColumn("_prev_ts", prev_ts)
-            .where((F.col("_prev_city") != F.col("terminal_city"))
-                   & (epoch_micros("trans_date") - epoch_micros("_prev_ts") < hours(1))))
+    return (h.withColumn("_prev_city", prev_city).withColumn("_prev_ts", prev_ts)
+            .where(~F.col(HALO) & (F.col("_prev_city") != F.col("terminal_city"))
+                   & (epoch_micros("trans_date") - epoch_micros("_prev_ts") < hours(1)))
+            .drop(BUCKET, HALO))
 
 
 def _latest_hit_per(hits: DataFrame, group: list[str]) -> DataFrame:
@@ -118,15 +125,16 @@ def multi_city_all_days(wh, report_ts_of_day) -> DataFrame:
 # ---- amount probing -------------------------------------------------------------
 def _probing_hits(facts: DataFrame, partition: str) -> DataFrame:
     """A success right after three declines with strictly falling amounts, all within 20 minutes."""
-    w = Window.partitionBy(partition).orderBy("trans_date", "trans_id")
-    cond = (F.col("oper_result") == SUCCESS)
+    h = with_halo(facts, "trans_date", minutes(20))
+    w = series_window(partition, ["trans_date", "trans_id"])
+    cond = ~F.col(HALO) & (F.col("oper_result") == SUCCESS)
     for i in (1, 2, 3):
         cond = cond & (F.lag("oper_result", i).over(w) == DECLINE)
     amounts = [F.lag("amt", i).over(w) for i in (3, 2, 1)] + [F.col("amt")]
     for a, b in zip(amounts, amounts[1:]):
         cond = cond & (a > b)
     cond = cond & (epoch_micros("trans_date") - epoch_micros(F.lag("trans_date", 3).over(w)) < minutes(20))
-    return facts.withColumn("_hit", cond).where(F.col("_hit")).drop("_hit")
+    return h.withColumn("_hit", cond).where(F.col("_hit")).drop("_hit", BUCKET, HALO)
 
 
 def amount_probing(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:

@@ -82,6 +82,8 @@ def replay_scd2(incoming: DataFrame, key: str, attrs: list[str], version_key: st
         F.when(F.col("_pos") == 0, F.lit(None))
         .when(F.lag("_pos").over(w).isNull(), F.lit("insert"))
         .when(~tup.eqNullSafe(F.lag(tup).over(w)), F.lit("update")))
+    # The stored open version stays current until the key's first change.
+    seq = seq.withColumn("_init_key", F.max("_init_key").over(Window.partitionBy(key)))
     # The file whose version is open after this row's load.
     seq = seq.withColumn(
         "_cur_file",
