@@ -452,3 +452,23 @@ def load_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("rows_rejected").cast("long"), F.col("facts_loaded").cast("long"),
                       (F.col("rows_read") - F.col("rows_rejected") - F.col("facts_loaded")).cast("long")
                       .alias("rows_skipped"))
+
+
+# ---- raw uploads ----------------------------------------------------------------------
+def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.sources import csv_feed
+
+    configure(spark)
+    return csv_feed.read_feed_csv(tables.read_feed_lines(spark, data_dir))
+
+
+def malformed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.sources import csv_feed
+
+    configure(spark)
+    return csv_feed.malformed_feed_lines(tables.read_feed_lines(spark, data_dir))
+
+
+def repair_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repair_day_month(read_feed_csv(spark, data_dir)).select(
+        "source_file", "line_no", "trans_date", "repaired")
