@@ -76,33 +76,39 @@ def card_alert_batch(new_rows: DataFrame, batch_id: int, state_path: str, alerts
 
 def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_path: str,
                    lateness: dt.timedelta = dt.timedelta(days=3)) -> None:
+    """Add one batch of new facts to the daily turnover totals.
+
+    Groups are joined on one struct key, so a null type or result is a group
+    of its own (struct equality treats null fields as equal).
+    """
     spark = new_rows.sparkSession
     group = ["trans_day", "oper_type", "oper_result"]
+    g = F.struct(*group).alias("_g")
     rows = new_rows.withColumn("trans_day", F.to_date("trans_date"))
-    delta = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("d_tx"), F.sum("amt").cast(SUM_TYPE).alias("d_amt"))
-    pairs = rows.select(*group, "card_num").distinct()
+    delta = rows.groupBy(g).agg(F.count(F.lit(1)).alias("d_tx"), F.sum("amt").cast(SUM_TYPE).alias("d_amt"))
+    pairs = rows.select(g, "card_num").distinct()
     prev_pairs = store.latest_batch(spark, state_path, before=batch_id)
-    new_pairs = pairs if prev_pairs is None else pairs.join(prev_pairs, group + ["card_num"], "left_anti")
-    d_cards = new_pairs.groupBy(*group).agg(F.count(F.lit(1)).alias("d_cards"))
-    delta = delta.join(d_cards, group, "left")
+    new_pairs = pairs if prev_pairs is None else pairs.join(prev_pairs, ["_g", "card_num"], "left_anti")
+    d_cards = new_pairs.groupBy("_g").agg(F.count(F.lit(1)).alias("d_cards"))
+    delta = delta.join(d_cards, "_g", "left")
     prev = store.latest_batch(spark, totals_path, before=batch_id)
     if prev is None:
-        totals = delta.select(*group, F.col("d_tx").alias("transactions"), F.col("d_amt").alias("amount"),
+        totals = delta.select("_g", F.col("d_tx").cast("long").alias("transactions"), F.col("d_amt").alias("amount"),
                               F.coalesce("d_cards", F.lit(0)).cast("long").alias("cards"))
     else:
-        j = prev.join(delta, group, "full_outer")
+        j = prev.select(F.struct(*group).alias("_g"), "transactions", "amount", "cards").join(delta, "_g", "full_outer")
         add_amt = F.when(F.col("amount").isNull(), F.col("d_amt")).when(F.col("d_amt").isNull(), F.col("amount")) \
             .otherwise(F.col("amount") + F.col("d_amt"))
-        totals = j.select(*group,
+        totals = j.select("_g",
                           (F.coalesce("transactions", F.lit(0)) + F.coalesce("d_tx", F.lit(0))).cast("long")
                           .alias("transactions"),
                           add_amt.cast(SUM_TYPE).alias("amount"),
                           (F.coalesce("cards", F.lit(0)) + F.coalesce("d_cards", F.lit(0))).cast("long").alias("cards"))
-    store.write_batch(totals, totals_path, batch_id)
+    store.write_batch(totals.select("_g.*", "transactions", "amount", "cards"), totals_path, batch_id)
     all_pairs = pairs if prev_pairs is None else prev_pairs.unionByName(new_pairs)
     newest = rows.agg(F.max("trans_day").alias("m")).first()["m"]
     if newest is not None:
-        all_pairs = all_pairs.where(F.col("trans_day") >= F.lit(newest - lateness - dt.timedelta(days=1)))
+        all_pairs = all_pairs.where(F.col("_g.trans_day") >= F.lit(newest - lateness - dt.timedelta(days=1)))
     store.write_batch(all_pairs, state_path, batch_id)
 
 
