@@ -472,3 +472,52 @@ def malformed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_day_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repair_day_month(read_feed_csv(spark, data_dir)).select(
         "source_file", "line_no", "trans_date", "repaired")
+
+
+# ---- stored warehouse ---------------------------------------------------------------
+def table_profile(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write every warehouse table and return the profile (rows, bytes, last operation) of each."""
+    import uuid
+
+    from ledgerlake.plans.storage import write_and_profile
+    from ledgerlake.session import scratch_dir
+
+    wh = _warehouse(spark, data_dir)
+    root = warehouse_root or scratch_dir(spark, f"warehouse-{uuid.uuid4().hex}")
+    day = F.to_date("trans_date").alias("trans_day")
+    tables_ = {
+        "fact_transactions": (wh.fact_transactions_keyed().withColumn("trans_day", day), ["trans_day"]),
+        "fact_transactions_for_scd1": (wh.fact_transactions_natural().withColumn("trans_day", day), ["trans_day"]),
+        "dim_terminals_hist": (wh.terminal_history, None),
+        "dim_cards_directory": (wh.card_directory.select("card_dir_key", "card_num"), None),
+        "dim_cards_hist": (wh.card_history, None),
+        "dim_accounts_hist": (wh.account_history, None),
+        "dim_clients_hist": (wh.client_history, None),
+        "dim_terminals": (wh.terminal_current(), None),
+        "dim_cards": (wh.card_current(), None),
+        "dim_accounts": (wh.account_current(), None),
+        "dim_clients": (wh.client_current(), None),
+    }
+    last_load = wh.files.agg(F.max("load_ts").alias("t")).first()["t"]
+    return write_and_profile(spark, root, tables_, last_load).select(
+        "table_name", "count_rows", "size_t", "operation", "date_last_operation")
+
+
+def fraud_score_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the fraud classifier on case outcomes, store it with its hold-out AUC, return the scores."""
+    import uuid
+
+    from ledgerlake.operators import model
+    from ledgerlake.session import scratch_dir
+
+    wh = _warehouse(spark, data_dir)
+    facts = wh.bound(wh.fact_keyed).select("trans_id", "passport_valid_to", "valid_to")
+    loaded = wh.loaded.join(facts.withColumnRenamed("valid_to", "_acc_valid_to")
+                            .withColumnRenamed("passport_valid_to", "_cl_passport_valid_to"), "trans_id")
+    loaded = (loaded.drop("passport_valid_to", "valid_to")
+              .withColumnRenamed("_cl_passport_valid_to", "passport_valid_to")
+              .withColumnRenamed("_acc_valid_to", "valid_to"))
+    result = model.train_and_score(loaded, tables.read_case_outcomes(spark, data_dir))
+    target = model_dir or scratch_dir(spark, f"fraud-model-{uuid.uuid4().hex}")
+    model.save(result, target)
+    return spark.read.parquet(f"{target}/scores")
