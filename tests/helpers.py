@@ -12,7 +12,7 @@ from ledgerlake.schemas import STAGED_SCHEMA
 
 
 def canon(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return "<null>"
     if isinstance(v, float) and np.isnan(v):
         return "<null>"
