@@ -164,8 +164,15 @@ def fraud_amount_probing_literal(spark: SparkSession, data_dir: str, day=None, r
     return _rule(fraud.amount_probing_literal, spark, data_dir, day, report_ts)
 
 
-def fraud_report(spark: SparkSession, data_dir: str, day=None, report_ts=None) -> DataFrame:
-    return _rule(fraud.fraud_report, spark, data_dir, day, report_ts)
+def fraud_report(spark: SparkSession, data_dir: str, day=None, report_ts=None,
+                 report_path: str | None = None) -> DataFrame:
+    """The daily report for D; with ``report_path`` it is also stored (day D replaced) and exposed as a view."""
+    report = _rule(fraud.fraud_report, spark, data_dir, day, report_ts)
+    if report_path is None:
+        return report
+    from ledgerlake.plans.report import store_report
+
+    return store_report(report, report_path, day=None if day is None else day)
 
 
 def close_neighbours(spark: SparkSession, data_dir: str, day=None, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
