@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.columns import load_time
 from ledgerlake.operators.keys import assign_keys
+from ledgerlake.session import checkpoint
 
 FILE = "source_file"
 
@@ -90,6 +91,9 @@ def replay_scd2(incoming: DataFrame, key: str, attrs: list[str], version_key: st
         F.last(F.when(F.col("_change").isNotNull(), F.col(FILE)), ignorenulls=True)
         .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
+    # The sequence feeds the new versions, the closing of stored ones and the
+    # per-file states; materialise it once so the windows run once.
+    seq = checkpoint(seq)
     changed = seq.where(F.col("_change").isNotNull()).select(key, FILE, *attrs)
     wc = Window.partitionBy(key).orderBy(FILE)
     changed = (changed.withColumn("start_dt", load_time(FILE))

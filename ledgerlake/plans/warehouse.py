@@ -161,11 +161,11 @@ class Warehouse:
         card_state = self.cards.states.select("card_num", "source_file", "card_key")
         term_state = self.terminals.states.select(
             F.col("terminal_id").alias("terminal"), "source_file", "terminal_key")
-        return (self.loaded
-                .select("trans_id", "trans_date", "card_num", "terminal", "oper_type", "amt",
-                        "oper_result", "source_file")
-                .join(card_state, ["card_num", "source_file"], "left")
-                .join(term_state, ["terminal", "source_file"], "left"))
+        return checkpoint(self.loaded
+                          .select("trans_id", "trans_date", "card_num", "terminal", "oper_type", "amt",
+                                  "oper_result", "source_file")
+                          .join(card_state, ["card_num", "source_file"], "left")
+                          .join(term_state, ["terminal", "source_file"], "left"))
 
     def fact_transactions_keyed(self) -> DataFrame:
         return self.fact_keyed.select(
