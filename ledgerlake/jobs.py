@@ -10,6 +10,7 @@ are new when the files are loaded in ascending name order.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -25,9 +26,37 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_card_feed(spark, data_dir)
 
 
+_BUILT: dict[tuple[int, str], Warehouse] = {}
+
+
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse built from ``data_dir``, built once per session and reused by later jobs.
+
+    Its staged feed, version sequences, keys and keyed facts are checkpointed
+    as they are first needed, so later reports read materialised tables.
+    Call :func:`forget_warehouse` after the input tables change.
+    """
     configure(spark)
-    return Warehouse.from_dir(spark, data_dir)
+    key = (id(spark), os.path.abspath(data_dir))
+    if key not in _BUILT:
+        _BUILT[key] = Warehouse.from_dir(spark, data_dir)
+    return _BUILT[key]
+
+
+def forget_warehouse(spark: SparkSession | None = None, data_dir: str | None = None) -> None:
+    """Drop built warehouses (all, or the one of ``data_dir`` in ``spark``) so the next job rebuilds."""
+    for key in list(_BUILT):
+        if (spark is None or key[0] == id(spark)) and (data_dir is None or key[1] == os.path.abspath(data_dir)):
+            del _BUILT[key]
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Build and materialise every warehouse table of ``data_dir`` now."""
+    wh = _warehouse(spark, data_dir)
+    for table in (wh.terminal_history, wh.client_history, wh.account_history, wh.card_history,
+                  wh.card_directory, wh.fact_keyed):
+        table.write.format("noop").mode("overwrite").save()
+    return wh
 
 
 # ---- feed checks ------------------------------------------------------------------
@@ -338,9 +367,8 @@ def daily_fact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- activity -------------------------------------------------------------------
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded transactions as one lazy plan (validation and de-duplication, one shuffle)."""
-    feed = _feed(spark, data_dir)
-    return quality.new_transactions(feed, *quality.feed_period(feed))
+    """Loaded transactions: the warehouse's staged table (validated and de-duplicated once)."""
+    return _warehouse(spark, data_dir).loaded
 
 
 def _activity(name):

@@ -63,3 +63,31 @@ def empty_clients(spark):
     from ledgerlake.schemas import CLIENT_VERSION_SCHEMA
 
     return spark.createDataFrame([], CLIENT_VERSION_SCHEMA)
+
+
+def _is_float(v):
+    """Any non-null number: Spark gives decimals and integers where pandas may give floats."""
+    if isinstance(v, (bool, np.bool_)) or v is None or v is pd.NA:
+        return False
+    if isinstance(v, (float, np.floating)):
+        return not np.isnan(v)
+    return isinstance(v, (int, np.integer, decimal.Decimal))
+
+
+def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, columns: list[str], rel: float = 1e-9) -> None:
+    """Equal multisets of rows; doubles (summed in any order) are compared with a relative tolerance."""
+    import math
+
+    def split(pdf):
+        out = []
+        for row in pdf[columns].astype(object).itertuples(index=False):
+            exact = tuple("<float>" if _is_float(v) else canon(v) for v in row)
+            floats = tuple(float(v) for v in row if _is_float(v))
+            out.append((exact, floats))
+        return sorted(out)
+
+    a, b = split(got), split(want)
+    assert len(a) == len(b)
+    for (ea, fa), (eb, fb) in zip(a, b):
+        assert ea == eb
+        assert len(fa) == len(fb) and all(math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(fa, fb))

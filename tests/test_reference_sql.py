@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlake import jobs, reference_sql
 
-from .helpers import duck_views, rows_of
+from .helpers import assert_same_rows, duck_views
 
 NAMES = reference_sql.available()
 
@@ -24,4 +24,4 @@ def _compare(spark, data_dir, name):
     want = duck_views(data_dir).execute(reference_sql.statement(name)).df()
     cols = list(got.columns)
     assert sorted(want.columns) == sorted(cols)
-    assert rows_of(got, cols) == rows_of(want, cols)
+    assert_same_rows(got, want, cols)
