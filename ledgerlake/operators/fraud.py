@@ -179,7 +179,11 @@ def _attribute_card_version(wh, hits: DataFrame) -> DataFrame:
 
 
 def multi_city_literal(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """The original rule: two or more cities with the same count of close rows on one card version."""
+    """Literal reading: two or more cities with the same count of close rows on one card version.
+
+    It misses cities A, A, B and flags A, A in the morning with B, B at night;
+    kept for comparison with reports made under that reading.
+    """
     rows = _close(_window(wh.fact_keyed, day, hours(1)), hours(1))
     terms = wh.terminal_history.select("terminal_key", "terminal_city")
     rows = rows.join(terms, "terminal_key")
@@ -193,7 +197,11 @@ def multi_city_literal(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
 
 
 def amount_probing_literal(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """The original rule: a card version's whole recent series is a falling run of declines ending in a success."""
+    """Literal reading: a card version's whole recent series is a falling run of declines ending in a success.
+
+    Any other transaction of the card version near the run hides it; kept for
+    comparison with reports made under that reading.
+    """
     first = _window(wh.fact_keyed, day, minutes(20))
     wfull = Window.partitionBy("card_key").orderBy("trans_date", "trans_id")
     t = epoch_micros("trans_date")
