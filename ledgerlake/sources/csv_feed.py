@@ -57,11 +57,7 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("_text") != ""))
     fields = F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote)
     parsed = body.withColumn("_f", fields).withColumn("_n", F.size("_f"))
-    typed, failures = [], []
-    for i, name in enumerate(FEED_COLUMNS):
-        value, bad = _typed(name, F.col("_f").getItem(i))
-        typed.append(value.alias(name))
-        failures.append(F.when(bad, F.lit(f"bad_{name}")))
+    typed = [_typed(name, F.col("_f").getItem(i))[0].alias(name) for i, name in enumerate(FEED_COLUMNS)]
     staged = parsed.select("source_file", "line_no", "line", "_n", "_f", *typed)
     raws = {name: F.col("_f").getItem(i) for i, name in enumerate(FEED_COLUMNS)}
     first_bad = F.coalesce(*[F.when(raws[n].isNotNull() & F.col(n).isNull(), F.lit(f"bad_{n}"))
