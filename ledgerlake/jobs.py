@@ -201,7 +201,7 @@ def fraud_report(spark: SparkSession, data_dir: str, day=None, report_ts=None,
         return report
     from ledgerlake.plans.report import store_report
 
-    return store_report(report, report_path, day=None if day is None else day)
+    return store_report(report, report_path, day=fraud.resolve_day(_warehouse(spark, data_dir).loaded, day))
 
 
 def close_neighbours(spark: SparkSession, data_dir: str, day=None, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
@@ -539,20 +539,17 @@ def table_profile(spark: SparkSession, data_dir: str, warehouse_root: str | None
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train the fraud classifier on case outcomes, store it with its hold-out AUC, return the scores."""
+    """Train the fraud classifier on case outcomes, store it with its hold-out AUC, return the scores.
+
+    Each transaction is judged by what its own row said, never by versions that later rows opened.
+    """
     import uuid
 
     from ledgerlake.operators import model
     from ledgerlake.session import scratch_dir
 
     wh = _warehouse(spark, data_dir)
-    facts = wh.bound(wh.fact_keyed).select("trans_id", "passport_valid_to", "valid_to")
-    loaded = wh.loaded.join(facts.withColumnRenamed("valid_to", "_acc_valid_to")
-                            .withColumnRenamed("passport_valid_to", "_cl_passport_valid_to"), "trans_id")
-    loaded = (loaded.drop("passport_valid_to", "valid_to")
-              .withColumnRenamed("_cl_passport_valid_to", "passport_valid_to")
-              .withColumnRenamed("_acc_valid_to", "valid_to"))
-    result = model.train_and_score(loaded, tables.read_case_outcomes(spark, data_dir))
+    result = model.train_and_score(wh.loaded, tables.read_case_outcomes(spark, data_dir))
     target = model_dir or scratch_dir(spark, f"fraud-model-{uuid.uuid4().hex}")
     model.save(result, target)
     return spark.read.parquet(f"{target}/scores")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.session import checkpoint
 
 
-def approx_distinct_cards_per_terminal(loaded: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cards per terminal (relative standard deviation ``rsd``)."""
-    return (loaded.groupBy("terminal")
-            .agg(F.approx_count_distinct("card_num", rsd=rsd).cast("double").alias("cards_estimate")))
+def approx_distinct_cards_per_terminal(loaded: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Sketch estimate of distinct cards per terminal: near exact for few cards, within about 2 % for many."""
+    sketches = loaded.groupBy("terminal").agg(F.hll_sketch_agg("card_num", lg_k).alias("_cards"))
+    return sketches.select("terminal", F.coalesce(F.hll_sketch_estimate("_cards"), F.lit(0)).cast("double").alias("cards_estimate"))
 
 
 def approx_amount_quantiles(loaded: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -42,13 +42,13 @@ def review_sample_by_day(loaded: DataFrame, p: float = 0.01, seed: int = 7) -> D
     The choice of a row depends only on ``seed`` and its ``trans_id``
     (xxhash64), so reruns and repartitioning pick the same rows.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("trans_id")).cast("decimal(20,0)") + F.lit(2 ** 63)) / F.lit(2 ** 64)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("trans_id")), F.lit(1_000_000)) < int(p * 1_000_000)
     rows = (loaded.select("trans_id", F.to_date("trans_date").alias("trans_day"), "oper_result", "card_num", "amt")
-            .withColumn("_chosen", u.cast("double") < p))
+            .withColumn("_chosen", drawn))
     strata = (rows.groupBy("trans_day", "oper_result")
               .agg(F.count_if("_chosen").alias("_k"), F.min("trans_id").alias("_first")))
     fallback = strata.where(F.col("_k") == 0).select(
-        "trans_day", "oper_result", F.col("_first").alias("trans_id"), F.lit(True).alias("_fallback"))
-    picked = rows.join(fallback, ["trans_day", "oper_result", "trans_id"], "left")
+        F.col("_first").alias("trans_id"), F.lit(True).alias("_fallback"))
+    picked = rows.join(fallback, "trans_id", "left")
     return (picked.where(F.col("_chosen") | F.col("_fallback").isNotNull())
             .select("trans_id", "trans_day", "oper_result", "card_num", "amt"))

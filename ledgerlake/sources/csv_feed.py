@@ -11,12 +11,13 @@ JVM and splits with the input.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.schemas import FEED_COLUMNS, FEED_SCHEMA
 
 # A comma is a separator when an even number of quotes follows it on the line.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
 _AMOUNT = r"^-?\d+(\.\d{1,2})?$"
 
@@ -25,7 +26,7 @@ _TYPES = {f.name: f.dataType.simpleString() for f in FEED_SCHEMA.fields}
 
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 20), r'"$', "")
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field)), r'"$', "")
     value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
     return F.when(value == "", F.lit(None)).otherwise(value)
 
@@ -57,14 +58,15 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("_text") != ""))
     fields = F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote)
     parsed = body.withColumn("_f", fields).withColumn("_n", F.size("_f"))
-    typed = [_typed(name, F.col("_f").getItem(i))[0].alias(name) for i, name in enumerate(FEED_COLUMNS)]
+    typed = [_typed(name, F.get("_f", F.lit(i)))[0].alias(name) for i, name in enumerate(FEED_COLUMNS)]
     staged = parsed.select("source_file", "line_no", "line", "_n", "_f", *typed)
-    raws = {name: F.col("_f").getItem(i) for i, name in enumerate(FEED_COLUMNS)}
+    raws = {name: F.get("_f", F.lit(i)) for i, name in enumerate(FEED_COLUMNS)}
     first_bad = F.coalesce(*[F.when(raws[n].isNotNull() & F.col(n).isNull(), F.lit(f"bad_{n}"))
                              for n in FEED_COLUMNS if _TYPES[n] != "string"])
     reason = F.when(F.col("_n") != len(FEED_COLUMNS), F.lit("field_count")).otherwise(first_bad)
-    return staged.select("source_file", "line_no", "line", *[
-        F.when(F.col("_n") == len(FEED_COLUMNS), F.col(n)).alias(n) for n in FEED_COLUMNS], reason.alias("reason"))
+    # As one generated row: a filter on the reason then stays above it, and no line is parsed twice.
+    return staged.select(F.inline(F.array(F.struct("source_file", "line_no", "line", *[
+        F.when(F.col("_n") == len(FEED_COLUMNS), F.col(n)).alias(n) for n in FEED_COLUMNS], reason.alias("reason")))))
 
 
 def read_feed_csv(lines: DataFrame) -> DataFrame:
@@ -88,11 +90,11 @@ def read_feed_files(spark: SparkSession, path: str, strict: bool = True,
     Permissive mode keeps the raw text of bad lines in ``_corrupt_record``
     for the caller to quarantine.  Each row carries the name of its file.
     """
-    schema = FEED_SCHEMA if strict else FEED_SCHEMA.add("_corrupt_record", "string")
+    schema = FEED_SCHEMA if strict else StructType([*FEED_SCHEMA.fields, StructField("_corrupt_record", StringType())])
     reader = (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
               .option("timestampNTZFormat", timestamp_format).option("dateFormat", "yyyy-MM-dd")
               .option("mode", "FAILFAST" if strict else "PERMISSIVE"))
     df = reader.csv(path).withColumn("source_file", F.col("_metadata.file_name"))
     if strict:
-        df.select(F.count(F.struct(*FEED_COLUMNS))).collect()
+        df.select(*FEED_COLUMNS).write.format("noop").mode("overwrite").save()
     return df

@@ -85,3 +85,43 @@ def test_awkward_lines(spark):
     _check(spark, df)
     row = csv_feed.read_feed_csv(df).collect()[0]
     assert row.last_name == "Ли, Ян" and row.first_name == 'Он "Я"' and row.terminal_address == "ул. Мира, д. 1"
+
+
+def _feed_file(tmp_path, amount):
+    from ledgerlake.schemas import FEED_COLUMNS, FEED_SCHEMA
+
+    values = {"timestamp_ntz": "2025-03-01 10:00:00", "date": "2026-01-01", "decimal(18,2)": amount}
+    row = [values.get(f.dataType.simpleString(), "x") for f in FEED_SCHEMA.fields]
+    path = tmp_path / "txn_20250301.csv"
+    path.write_text(",".join(FEED_COLUMNS) + "\n" + ",".join(row) + "\n")
+    return str(path)
+
+
+def test_strict_reading_fails_on_a_bad_amount(spark, tmp_path):
+    import pytest
+
+    from ledgerlake.sources.csv_feed import read_feed_files
+
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_feed_files(spark, _feed_file(tmp_path, "abc"))
+
+
+def test_permissive_reading_keeps_the_bad_line_each_time(spark, tmp_path):
+    from ledgerlake.sources.csv_feed import read_feed_files
+
+    path = _feed_file(tmp_path, "abc")
+    for _ in range(2):
+        assert "abc" in read_feed_files(spark, path, strict=False).first()["_corrupt_record"]
+
+
+def test_long_quoted_field_and_nine_digit_fraction(spark):
+    from ledgerlake.schemas import FEED_SCHEMA
+    from ledgerlake.sources.csv_feed import read_feed_csv
+
+    long = "y" * 1_100_000
+    values = {"timestamp_ntz": "2025-03-01 10:00:00.123456789", "date": "2026-01-01", "decimal(18,2)": "1.50"}
+    row = [values.get(f.dataType.simpleString(), "x") for f in FEED_SCHEMA.fields]
+    row[-1] = f'"{long}"'
+    lines = spark.createDataFrame([("f.csv", 2, ",".join(row))], "source_file string, line_no long, line string")
+    found = read_feed_csv(lines).first()
+    assert found[FEED_SCHEMA.fields[-1].name] == long
