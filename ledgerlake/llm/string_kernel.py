@@ -12,8 +12,8 @@ ALPHABET = 64
 GAPS = {(1, 2): 0, (1, 3): 1, (2, 3): 1, (1, 4): 2, (2, 4): 2, (3, 4): 2}
 DECAY = 0.6
 LANDMARKS = 384
-TRAIN_TOXIC = 3000
-TRAIN_CLEAN = 6000
+TRAIN_TOXIC = 1500
+TRAIN_CLEAN = 3000
 TRAIN_CHARS = 20_000
 CHARS_AT_ONCE = 1_000_000
 
