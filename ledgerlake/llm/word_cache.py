@@ -58,10 +58,6 @@ class WordCache(dict):
             return self.encode_text(text)
 
 
-def as_bytes(ids: Iterable[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
-
-
 def byte_letters() -> dict[int, str]:
     """The printable character that byte-level vocabularies write for each byte."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -84,19 +80,35 @@ class TokenizerWords:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model, self.spaced = self.tokenizer.model, spaced
+        self.codes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.letters: dict[str, bytes] = {}
         self.marks: dict[str, bytes] = {}
 
     def text(self, text: str) -> bytes:
-        return as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self.codes[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
 
     def unit(self, unit: str) -> bytes:
-        if not self.spaced:
-            # A final sigma is lower-cased like any other.
-            unit = unit.lower() if unit.isascii() else unicodedata.normalize("NFC", unit).replace("Σ", "σ").lower()
-        return as_bytes(t.id for t in self.model.tokenize(unit.encode().decode("latin-1").translate(self.LETTERS)))
+        """The ids of a unit of letters, which may begin with a space."""
+        if unit in self.letters:
+            return self.letters[unit]
+        if unit.isascii():
+            shown = unit.replace(" ", self.LETTERS[0x20]) if self.spaced else unit.lower()
+        else:
+            if not self.spaced:
+                # A final sigma is lower-cased like any other.
+                unit = unicodedata.normalize("NFC", unit).replace("Σ", "σ").lower()
+            shown = unit.encode().decode("latin-1").translate(self.LETTERS)
+        if len(self.letters) > WORDS_KEPT // 2:
+            self.letters.clear()
+        found = self.letters[unit] = b"".join([self.codes[t.id] for t in self.model.tokenize(shown)])
+        return found
 
     def word(self, word: str) -> bytes | None:
+        if word.isascii():  # most words are letters, with a full stop or a comma at most
+            stem = word[:-1] if word.endswith((".", ",")) else word
+            if stem.isalpha():
+                ids = self.unit(" " + stem if self.spaced else stem)
+                return ids if stem is word else ids + self.mark(word[-1])
         first, line = word[:1] == "\0", word[:1] == "\n"
         lead = " " if self.spaced and not first and not line else ""
         body = word[1:] if first or line else word
@@ -105,12 +117,10 @@ class TokenizerWords:
         stem = body[:-1] if body[-1:] in (".", ",") else body
         if not stem.isalpha() or not stem.lower().isalpha():
             return self.text(body if first else lead + word)
-        if (unit := lead + stem) not in self.letters:
-            if len(self.letters) > WORDS_KEPT // 2:
-                self.letters.clear()
-            self.letters[unit] = self.unit(unit)
-        return b"".join((self.mark("\n") if line and self.spaced else b"", self.letters[unit],
-                         self.mark(body[-1]) if stem != body else b""))
+        ids = self.unit(lead + stem)
+        if line and self.spaced:
+            ids = self.mark("\n") + ids
+        return ids if stem == body else ids + self.mark(body[-1])
 
     def mark(self, char: str) -> bytes:
         if char not in self.marks:
