@@ -489,6 +489,69 @@ def load_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("rows_skipped"))
 
 
+def investigation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose fraud hits no investigation has taken up yet, with the holder to contact."""
+    from ledgerlake.operators import cases
+
+    wh = _warehouse(spark, data_dir)
+    hits = fraud.fraud_report_all_days(wh, lambda d: F.to_timestamp_ntz(F.date_add(d, 1)))
+    return cases.investigation_worklist(hits, tables.read_case_outcomes(spark, data_dir), wh.loaded,
+                                        card_holder_lookup(spark, data_dir)).select(
+        "card_num", "hits", "fraud_types", "first_hit", "last_hit", "amount", "passport", "fio", "phone")
+
+
+# ---- later changes to what was loaded or reported ------------------------------------
+def fraud_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits that each day's report gained or lost after it was first issued."""
+    return fraud.report_revisions(_warehouse(spark, data_dir))
+
+
+def fraud_report_view(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 3, 28),
+                      report_path: str | None = None) -> DataFrame:
+    """The stored report of ``day`` after it was run again one and three days later, over what was loaded by then."""
+    import uuid
+
+    from ledgerlake.plans.report import store_report
+    from ledgerlake.session import scratch_dir
+
+    wh = _warehouse(spark, data_dir)
+    path = report_path or scratch_dir(spark, f"report-{uuid.uuid4().hex}")
+
+    def run(reported: dt.date, on: dt.date) -> DataFrame:
+        report = fraud.fraud_report(wh.loaded_up_to(on), reported, dt.datetime.combine(on, dt.time(23)))
+        return store_report(report, path, day=reported)
+
+    before = day - dt.timedelta(days=1)
+    run(before, before)
+    for later in (0, 1, 3):
+        view = run(day, day + dt.timedelta(days=later))
+    return view
+
+
+def apply_transaction_corrections(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Transactions with the values that later files corrected, stored by their present day."""
+    import uuid
+
+    from ledgerlake.plans.storage import store_by_day
+    from ledgerlake.session import scratch_dir
+
+    corrected = quality.corrected_transactions(_warehouse(spark, data_dir).accepted)
+    return store_by_day(corrected, path or scratch_dir(spark, f"corrected-{uuid.uuid4().hex}")).drop("trans_day")
+
+
+def monthly_period_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the feed into one period per calendar month, stored by day, and summarise each period."""
+    import uuid
+
+    from ledgerlake.plans.storage import store_by_day
+    from ledgerlake.session import scratch_dir
+
+    loaded = quality.new_transactions(_feed(spark, data_dir), None, None).select(*STAGED_COLUMNS)
+    stored = store_by_day(loaded.withColumn("period_start", F.trunc("trans_date", "month")),
+                          path or scratch_dir(spark, f"periods-{uuid.uuid4().hex}"), "period_start")
+    return quality.period_summary(stored)
+
+
 # ---- raw uploads ----------------------------------------------------------------------
 def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.sources import csv_feed

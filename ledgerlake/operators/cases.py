@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlake.schemas import SUCCESS
+from ledgerlake.schemas import SUCCESS, SUM_TYPE
 
 
 def transaction_labels(cases: DataFrame) -> DataFrame:
@@ -75,3 +75,26 @@ def rule_precision_by_label(hits: DataFrame, cases: DataFrame) -> DataFrame:
                  F.count_if(F.col("label") == "legit").alias("legit"))
             .withColumn("precision", F.when(F.col("labelled") > 0,
                                             F.col("fraud") / F.col("labelled")).cast("double")))
+
+
+def investigation_worklist(hits: DataFrame, cases: DataFrame, loaded: DataFrame, holders: DataFrame) -> DataFrame:
+    """Cards with fraud hits that no case has taken up, with the holder to contact.
+
+    A case takes up the transaction that it names or, naming none, all of its
+    card's transactions up to its opening.
+    """
+    named = cases.where(F.col("trans_id").isNotNull()).select("trans_id").distinct()
+    by_card = (cases.where(F.col("trans_id").isNull()).groupBy("card_num")
+               .agg(F.max("opened_at").alias("_opened")))
+    waiting = (hits.where(F.col("trans_id").isNotNull()).groupBy("trans_id", "card_num", F.col("fraud_dt").alias("trans_date"))
+               .agg(F.collect_set("fraud_type").alias("types"))
+               .join(named, "trans_id", "left_anti")
+               .join(by_card, "card_num", "left")
+               .where(F.col("_opened").isNull() | (F.col("_opened") < F.col("trans_date"))))
+    return (waiting.join(loaded.select("trans_id", "amt"), "trans_id")
+            .groupBy("card_num")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array_sort("types"))))).alias("fraud_types"),
+                 F.min("trans_date").alias("first_hit"), F.max("trans_date").alias("last_hit"),
+                 F.sum("amt").cast(SUM_TYPE).alias("amount"))
+            .join(holders, "card_num", "left"))

@@ -1,15 +1,14 @@
 """The four fraud rules of the daily report, in two readings for the time-window rules.
 
 Every rule works on keyed facts whose card, account, client and terminal
-versions are those bound when the row was loaded (``Warehouse.bound``), and
-returns report rows ``(fraud_dt, passport, fio, phone, fraud_type, report_dt)``
+versions are those bound when the row was loaded, and returns report rows ``(fraud_dt, passport, fio, phone, fraud_type, report_dt)``
 plus the hit transaction (``trans_id``, ``card_num``) for later use.
 
 The time-window rules only read facts after ``D 00:00`` minus their window:
 a pair or run that ends on ``D`` and spans less than the window cannot start
-earlier, so the cut is exact and keeps the rule to about one day of facts
-(pruned by the ``trans_date`` filter).  ``*_all_days`` variants compute every
-day of the period in one pass for the backfill.
+earlier, so the cut is exact and keeps the rule to about one day of facts.
+They look for hits first and attach the card holder to the hits alone.
+``*_all_days`` variants compute every day of the period in one pass.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlake.functions.columns import file_day
 from ledgerlake.functions.time import epoch_micros, hours, minutes, ts_lit
 from ledgerlake.operators.series import BUCKET, HALO, series_window, with_halo
 from ledgerlake.schemas import (
@@ -26,6 +26,7 @@ from ledgerlake.schemas import (
 )
 
 HIT_COLUMNS = ["trans_id", "card_num"] + REPORT_COLUMNS
+SERIES = "_series"
 
 
 def report_day(loaded: DataFrame) -> DataFrame:
@@ -59,29 +60,34 @@ def _report(hits: DataFrame, label: str, report_ts: dt.datetime, fraud_dt: str =
                        F.lit(label).alias("fraud_type"), ts_lit(report_ts).alias("report_dt"))
 
 
+def _of_its_day():
+    return F.to_date("trans_date") == F.col("report_day")
+
+
+def _report_of_days(hits: DataFrame, label: str, report_ts_of_day) -> DataFrame:
+    return hits.select("report_day", "trans_id", "card_num", F.col("trans_date").alias("fraud_dt"), "passport", "fio", "phone",
+                       F.lit(label).alias("fraud_type"), report_ts_of_day(F.col("report_day")).alias("report_dt"))
+
+
 # ---- document rules -------------------------------------------------------------
 def expired_passport(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
     """Transactions on ``day`` by a client whose bound version's passport expired (on or before ``day``)."""
-    facts = wh.bound(_window(wh.fact_keyed, day, 0).where(_on_day(day)))
+    facts = wh.with_holder(_window(wh.fact_keyed, day, 0).where(_on_day(day)))
     return _report(facts.where(F.col("passport_valid_to") <= F.lit(day)), FRAUD_EXPIRED_PASSPORT, report_ts)
 
 
 def expired_contract(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
     """Transactions on ``day`` on an account whose bound version's contract ended on or before ``day``."""
-    facts = wh.bound(_window(wh.fact_keyed, day, 0).where(_on_day(day)))
+    facts = wh.with_holder(_window(wh.fact_keyed, day, 0).where(_on_day(day)))
     return _report(facts.where(F.col("valid_to") <= F.lit(day)), FRAUD_EXPIRED_CONTRACT, report_ts)
 
 
-def expired_documents_all_days(wh, report_ts_of_day) -> DataFrame:
-    """Both document rules for every day at once (report day = the transaction's date)."""
-    b = wh.bound(wh.fact_keyed).withColumn("report_day", F.to_date("trans_date"))
-    out = []
-    for cond, label in ((F.col("passport_valid_to") <= F.col("report_day"), FRAUD_EXPIRED_PASSPORT),
-                        (F.col("valid_to") <= F.col("report_day"), FRAUD_EXPIRED_CONTRACT)):
-        out.append(b.where(cond).select(
-            "report_day", "trans_id", "card_num", F.col("trans_date").alias("fraud_dt"), "passport", "fio",
-            "phone", F.lit(label).alias("fraud_type"), report_ts_of_day(F.col("report_day")).alias("report_dt")))
-    return out[0].unionByName(out[1])
+def expired_documents_all_days(wh, facts: DataFrame, report_ts_of_day) -> DataFrame:
+    """Both document rules for every day at once."""
+    b = wh.with_holder(facts.where(_of_its_day()))
+    return (_report_of_days(b.where(F.col("passport_valid_to") <= F.col("report_day")), FRAUD_EXPIRED_PASSPORT, report_ts_of_day)
+            .unionByName(_report_of_days(b.where(F.col("valid_to") <= F.col("report_day")), FRAUD_EXPIRED_CONTRACT,
+                                         report_ts_of_day)))
 
 
 # ---- multi-city -----------------------------------------------------------------
@@ -109,17 +115,14 @@ def _latest_hit_per(hits: DataFrame, group: list[str]) -> DataFrame:
 
 def multi_city(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
     """Cards with consecutive transactions in different cities under an hour apart, the later on ``day``."""
-    facts = wh.bound(_window(wh.fact_keyed, day, hours(1)))
+    facts = wh.with_city(_window(wh.fact_keyed, day, hours(1)))
     pairs = _city_pairs(facts, "card_num").where(_on_day(day))
-    return _report(_latest_hit_per(pairs, ["card_num"]), FRAUD_MULTI_CITY, report_ts)
+    return _report(wh.with_holder(_latest_hit_per(pairs, ["card_num"])), FRAUD_MULTI_CITY, report_ts)
 
 
-def multi_city_all_days(wh, report_ts_of_day) -> DataFrame:
-    pairs = _city_pairs(wh.bound(wh.fact_keyed), "card_num").withColumn("report_day", F.to_date("trans_date"))
-    hits = _latest_hit_per(pairs, ["card_num", "report_day"])
-    return hits.select("report_day", "trans_id", "card_num", F.col("trans_date").alias("fraud_dt"), "passport",
-                       "fio", "phone", F.lit(FRAUD_MULTI_CITY).alias("fraud_type"),
-                       report_ts_of_day(F.col("report_day")).alias("report_dt"))
+def multi_city_all_days(wh, facts: DataFrame, report_ts_of_day) -> DataFrame:
+    pairs = _city_pairs(wh.with_city(facts), SERIES).where(_of_its_day())
+    return _report_of_days(wh.with_holder(_latest_hit_per(pairs, ["card_num", "report_day"])), FRAUD_MULTI_CITY, report_ts_of_day)
 
 
 # ---- amount probing -------------------------------------------------------------
@@ -138,17 +141,14 @@ def _probing_hits(facts: DataFrame, partition: str) -> DataFrame:
 
 
 def amount_probing(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
-    facts = wh.bound(_window(wh.fact_keyed, day, minutes(20)))
-    hits = _probing_hits(facts, "card_num").where(_on_day(day))
-    return _report(_latest_hit_per(hits, ["card_num"]), FRAUD_AMOUNT_PROBING, report_ts)
+    hits = _probing_hits(_window(wh.fact_keyed, day, minutes(20)), "card_num").where(_on_day(day))
+    return _report(wh.with_holder(_latest_hit_per(hits, ["card_num"])), FRAUD_AMOUNT_PROBING, report_ts)
 
 
-def amount_probing_all_days(wh, report_ts_of_day) -> DataFrame:
-    hits = _probing_hits(wh.bound(wh.fact_keyed), "card_num").withColumn("report_day", F.to_date("trans_date"))
-    best = _latest_hit_per(hits, ["card_num", "report_day"])
-    return best.select("report_day", "trans_id", "card_num", F.col("trans_date").alias("fraud_dt"), "passport",
-                       "fio", "phone", F.lit(FRAUD_AMOUNT_PROBING).alias("fraud_type"),
-                       report_ts_of_day(F.col("report_day")).alias("report_dt"))
+def amount_probing_all_days(wh, facts: DataFrame, report_ts_of_day) -> DataFrame:
+    hits = _probing_hits(facts, SERIES).where(_of_its_day())
+    return _report_of_days(wh.with_holder(_latest_hit_per(hits, ["card_num", "report_day"])), FRAUD_AMOUNT_PROBING,
+                           report_ts_of_day)
 
 
 # ---- literal readings over card versions ------------------------------------------
@@ -235,9 +235,38 @@ def fraud_report(wh, day: dt.date, report_ts: dt.datetime) -> DataFrame:
     return out.where(F.to_date("fraud_dt") == F.lit(day))
 
 
-def fraud_report_all_days(wh, report_ts_of_day) -> DataFrame:
+def facts_of_days(wh) -> DataFrame:
+    """All facts with the day whose report they belong to; a card's facts are one series."""
+    return wh.fact_keyed.withColumn("report_day", F.to_date("trans_date")).withColumn(SERIES, F.col("card_num"))
+
+
+def facts_when_issued(wh) -> DataFrame:
+    """What each day's report had to go by when first issued: facts of files named up to that day.
+
+    The last hour of the day before belongs to a day's report too, so its
+    facts are copied; a card's facts are one series for each report day.
+    """
+    day = F.to_date("trans_date")
+    days = F.when(F.hour("trans_date") == 23, F.array(day, F.date_add(day, 1))).otherwise(F.array(day))
+    return (wh.fact_keyed.withColumn("report_day", F.explode(days)).where(file_day("source_file") <= F.col("report_day"))
+            .withColumn(SERIES, F.struct("card_num", "report_day")))
+
+
+def fraud_report_all_days(wh, report_ts_of_day, facts: DataFrame | None = None) -> DataFrame:
     """The daily report of every day of the period in one pass, with ``report_day``."""
-    out = (expired_documents_all_days(wh, report_ts_of_day)
-           .unionByName(multi_city_all_days(wh, report_ts_of_day))
-           .unionByName(amount_probing_all_days(wh, report_ts_of_day)))
-    return out.where(F.to_date("fraud_dt") == F.col("report_day"))
+    facts = facts_of_days(wh) if facts is None else facts
+    return (expired_documents_all_days(wh, facts, report_ts_of_day)
+            .unionByName(multi_city_all_days(wh, facts, report_ts_of_day))
+            .unionByName(amount_probing_all_days(wh, facts, report_ts_of_day)))
+
+
+def report_revisions(wh) -> DataFrame:
+    """Hits that each day's report gained or lost after it was first issued, because transactions came late."""
+    key = ["report_day", "fraud_dt", "passport", "fio", "phone", "fraud_type"]
+
+    def counted(facts: DataFrame, sign: int) -> DataFrame:
+        return fraud_report_all_days(wh, lambda d: d, facts).select(*key, F.lit(sign).alias("n"))
+
+    changed = (counted(facts_of_days(wh), 1).unionByName(counted(facts_when_issued(wh), -1))
+               .groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") != 0))
+    return changed.select(*key, F.when(F.col("n") > 0, "added").otherwise("withdrawn").alias("change"), F.abs("n").alias("hits"))

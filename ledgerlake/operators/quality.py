@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.functions.columns import file_day
 from ledgerlake.schemas import (
-    FEED_COLUMNS, MAX_LENGTHS, NOT_NULL_COLUMNS, OPER_RESULTS, OPER_TYPES, STAGED_COLUMNS,
+    FACT_COLUMNS, FEED_COLUMNS, MAX_LENGTHS, NOT_NULL_COLUMNS, OPER_RESULTS, OPER_TYPES, STAGED_COLUMNS, SUM_TYPE,
 )
 
 RULES_COL = "_rules"
@@ -48,8 +48,11 @@ def _digits(name: str) -> str:
     return m.group(1)
 
 
-def row_rule_checks(period_start: dt.date, period_end: dt.date) -> list[tuple[str, Column]]:
-    """(rule name, violated) pairs evaluated on one row; a null condition means 'passes'."""
+def row_rule_checks(period_start: dt.date | None, period_end: dt.date | None) -> list[tuple[str, Column]]:
+    """(rule name, violated) pairs evaluated on one row; a null condition means 'passes'.
+
+    Without a period any transaction date will do.
+    """
     checks: list[tuple[str, Column]] = []
     for c in NOT_NULL_COLUMNS:
         checks.append((f"not_null_{c}", F.col(c).isNull()))
@@ -59,13 +62,15 @@ def row_rule_checks(period_start: dt.date, period_end: dt.date) -> list[tuple[st
     checks.append(("oper_result_enum", ~F.col("oper_result").isin(OPER_RESULTS)))
     checks.append(("amt_positive", ~(F.col("amt") > 0)))
     checks.append(("phone_prefix", ~F.col("phone").startswith("+7")))
+    if period_start is None or period_end is None:
+        return checks
     start = F.lit(dt.datetime.combine(period_start, dt.time())).cast("timestamp_ntz")
     end = F.lit(dt.datetime.combine(period_end, dt.time())).cast("timestamp_ntz")
     checks.append(("date_in_period", ~((F.col("trans_date") >= start) & (F.col("trans_date") < end))))
     return checks
 
 
-def flag_violations(feed: DataFrame, period_start: dt.date, period_end: dt.date,
+def flag_violations(feed: DataFrame, period_start: dt.date | None, period_end: dt.date | None,
                     prepartitioned: bool = False) -> DataFrame:
     """Add ``_rules``: every rule the row breaks, the conflict rule included.
 
@@ -134,6 +139,32 @@ def new_transactions(feed: DataFrame, period_start: dt.date, period_end: dt.date
     return first_file_rows(accepted_feed_rows(feed, period_start, period_end))
 
 
+def corrected_transactions(accepted: DataFrame) -> DataFrame:
+    """Each accepted id with its latest fact values, and what later files corrected.
+
+    A row of a later file replaces the values when any of them differs, so
+    the values in force are always those of the id's previous file.
+    """
+    values = F.struct(*FACT_COLUMNS)
+    earlier = F.lag(values).over(Window.partitionBy("trans_id").orderBy("source_file"))
+    corrects = F.col("_earlier").isNotNull() & ~values.eqNullSafe(F.col("_earlier"))
+    return (accepted.select("trans_id", "source_file", *FACT_COLUMNS).withColumn("_earlier", earlier)
+            .groupBy("trans_id")
+            .agg(F.max(F.struct("source_file", *FACT_COLUMNS)).alias("_now"), F.min(F.struct("source_file", "amt")).alias("_first"),
+                 F.count_if(corrects).alias("corrections"), F.max(F.when(corrects, F.col("source_file"))).alias("corrected_by"))
+            .select("trans_id", *[f"_now.{c}" for c in FACT_COLUMNS], F.col("_first.amt").alias("first_amt"),
+                    "corrections", "corrected_by"))
+
+
+def period_summary(facts: DataFrame) -> DataFrame:
+    """Per period: the file that opened it, its transactions and their amount, and how many keys it has seen."""
+    return (facts.groupBy("period_start")
+            .agg(F.min("source_file").alias("opened_by"), F.count(F.lit(1)).alias("transactions"),
+                 F.sum("amt").cast(SUM_TYPE).alias("amount"),
+                 *[F.count_distinct(c).alias(name) for c, name in
+                   (("card_num", "cards"), ("account_num", "accounts"), ("client", "clients"), ("terminal", "terminals"))]))
+
+
 def conflicting_duplicate_ids(feed: DataFrame) -> DataFrame:
     """Ids that arrive with two or more different contents, within a file or across files."""
     content = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "trans_id"])

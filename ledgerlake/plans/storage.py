@@ -65,3 +65,14 @@ def write_and_profile(spark: SparkSession, root: str, tables: dict[str, tuple[Da
         count, size = measure(spark, path)
         rows.append((name, count, size, operation, op_time))
     return upsert_profile(spark, os.path.join(root, "meta_table"), rows)
+
+
+def store_by_day(facts: DataFrame, path: str, *outer: str) -> DataFrame:
+    """Write facts into a folder per transaction day, below one per ``outer`` column, and read them back.
+
+    Rows are gathered by folder, and a large day is divided among several tasks.
+    """
+    folders = [*outer, "trans_day"]
+    dated = facts.withColumn("trans_day", F.to_date("trans_date"))
+    dated.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+    return facts.sparkSession.read.schema(dated.schema).parquet(path)

@@ -11,12 +11,13 @@ used by several later steps is not recomputed.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.functions.columns import fio, load_time
+from ledgerlake.functions.columns import file_day, fio, load_time
 from ledgerlake.operators import quality
 from ledgerlake.operators.keys import assign_keys, max_key
 from ledgerlake.operators.scd import (
@@ -175,10 +176,21 @@ class Warehouse:
         return self.loaded.select(
             "trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal")
 
-    def bound(self, facts: DataFrame) -> DataFrame:
-        """Attach to keyed facts their bound card, account, client and terminal versions.
+    def loaded_up_to(self, day: dt.date) -> Warehouse:
+        """This warehouse with only the facts of files whose names carry a date up to ``day``; versions stay bound."""
+        facts = self.fact_keyed.where(file_day("source_file") <= F.lit(day))
+        earlier = copy.copy(self)
+        earlier.fact_keyed = facts
+        return earlier
 
-        Called on facts already filtered to the rows a rule needs, so the
+    def with_city(self, facts: DataFrame) -> DataFrame:
+        """Attach to keyed facts the city of their bound terminal version."""
+        return facts.join(self.terminal_history.select("terminal_key", "terminal_city"), "terminal_key", "left")
+
+    def with_holder(self, facts: DataFrame) -> DataFrame:
+        """Attach to keyed facts their bound card, account and client versions.
+
+        Called on the rows that a rule has found, where it can be, so the
         version tables are joined to a small set.
         """
         cards = self.card_history.select("card_key", "card_dir_key", "account_key")
@@ -186,11 +198,9 @@ class Warehouse:
         clients = self.client_history.select(
             "client_key", F.col("passport_num").alias("passport"), "phone", "passport_valid_to",
             fio().alias("fio"))
-        terms = self.terminal_history.select("terminal_key", "terminal_city")
         return (facts.join(cards, "card_key", "left")
                 .join(accounts, "account_key", "left")
-                .join(clients, "client_key", "left")
-                .join(terms, "terminal_key", "left"))
+                .join(clients, "client_key", "left"))
 
     def audit(self) -> DataFrame:
         """Per file and dimension: keys inserted and keys that got a new version."""

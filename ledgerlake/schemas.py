@@ -63,6 +63,9 @@ FRAUD_CODES = {
     FRAUD_AMOUNT_PROBING: "amount_probing",
 }
 
+# What a stored transaction says besides its id, by natural keys.
+FACT_COLUMNS = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal"]
+
 # Columns that must be present before a row may enter the warehouse.
 NOT_NULL_COLUMNS = [
     "trans_id", "trans_date", "card_num", "account_num", "valid_to", "client",
