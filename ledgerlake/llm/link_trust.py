@@ -54,34 +54,35 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, roun
     """Trust and distrust of every host in ``seeds`` (``host``, ``trusted``, ``blocked``: seed weights from 0 to 1).
 
     Trust is a personalised PageRank that starts at trusted hosts and follows
-    links.  Distrust starts at blocked hosts and follows links backwards: who
-    links to blocked hosts is suspect.  Both are divided by what a seed keeps
-    for itself, so 1 is a full seed without other support.  The rounds end
-    when no host changes by more than ``tolerance``.
+    links; 1 is a full seed without other support.  Distrust is the chance
+    that a walk along a host's own links, which goes on with ``damping`` at
+    each host, comes to a blocked one.  A host is thus judged by where its
+    links lead, however many others link to the same blocked host.  The rounds
+    end when no host changes by more than ``tolerance``.
     """
-    def shares(source: str, target: str, kind: str) -> DataFrame:
-        total = edges.groupBy(source).agg(F.sum("links").alias("total"))
-        return edges.join(total, source).select(
-            F.col(source).alias("host"), F.col(target).alias("to"), F.lit(kind).alias("kind"),
-            (F.col("links") / F.col("total")).alias("share"))
+    total = edges.groupBy("src").agg(F.sum("links").alias("total"))
+    shares = edges.join(total, "src").withColumn("share", F.col("links") / F.col("total"))
+
+    def along(source: str, target: str, kind: str) -> DataFrame:
+        return shares.select(F.col(source).alias("host"), F.col(target).alias("to"), F.lit(kind).alias("kind"), "share")
 
     scores = checkpoint(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "seed"))
         .withColumn("score", F.col("seed")))
-    flows = checkpoint(shares("src", "dst", "trust").unionByName(shares("dst", "src", "distrust")))
+    flows = checkpoint(along("src", "dst", "trust").unionByName(along("dst", "src", "distrust")))
+    takes = F.when(F.col("kind") == "trust", 1.0).otherwise(1 - F.col("seed"))
     if not flows.isEmpty():
         for _ in range(rounds):
             given = (scores.filter("score > 0").join(flows, ["host", "kind"])
                      .groupBy(F.col("to").alias("host"), "kind")
                      .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("given")))
             after = checkpoint(scores.join(given, ["host", "kind"], "left").select(
-                "host", "kind", "seed", (F.col("seed") * (1 - damping) + F.coalesce("given", F.lit(0.0))).alias("score"),
+                "host", "kind", "seed", (F.col("seed") + takes * F.coalesce("given", F.lit(0.0))).alias("score"),
                 F.col("score").alias("before")))
             moved = after.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0]
             scores = after.drop("before")
-            if moved is None or moved <= tolerance * (1 - damping):
+            if moved is None or moved <= tolerance:
                 break
-        scores = scores.withColumn("score", F.col("score") / (1 - damping))
     return scores.groupBy("host").agg(
         F.max(F.when(F.col("kind") == "trust", F.col("score"))).alias("trust"),
         F.max(F.when(F.col("kind") == "distrust", F.col("score"))).alias("distrust"))

@@ -196,3 +196,13 @@ def test_links_spread_distrust_backwards(spark):
     found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
     assert {i: r.verdict for i, r in found.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
     assert (found[4].host, found[4].path, found[4].rule, found[1].rule) == ("sub.bad.example", "", None, "bad.example/")
+
+
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    bad, fine = '<a href="http://bad.example/">', '<a href="http://fine.example/">'
+    pages = [(i, f"http://friend{i}.example/", bad) for i in range(30)]
+    pages += [(30, "http://mixed.example/", bad + fine * 3), (31, "http://far.example/", '<a href="http://friend1.example/">')]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                                              {"bad.example/": "block"}).collect()}
+    assert {i for i, r in found.items() if r.verdict == "block"} == {*range(30), 31}
+    assert found[0].distrust == pytest.approx(0.85) and found[30].distrust == pytest.approx(0.85 / 4)
