@@ -49,7 +49,7 @@ def verdict_of(rule: Column, rules: dict[str, str]) -> Column:
     return reduce(lambda e, r: e.when(rule == r, F.lit(rules[r])), rules, F.when(F.lit(False), F.lit("")))
 
 
-def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 20,
+def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
                  tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust of every host in ``seeds`` (``host``, ``trusted``, ``blocked``: seed weights from 0 to 1).
 
@@ -58,7 +58,8 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, roun
     that a walk along a host's own links, which goes on with ``damping`` at
     each host, comes to a blocked one.  A host is thus judged by where its
     links lead, however many others link to the same blocked host.  The rounds
-    end when no host changes by more than ``tolerance``.
+    end when no host changes by more than ``tolerance``; ``damping``, below 1,
+    shrinks what moves in each.
     """
     total = edges.groupBy("src").agg(F.sum("links").alias("total"))
     shares = edges.join(total, "src").withColumn("share", F.col("links") / F.col("total"))
@@ -72,7 +73,7 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, roun
     flows = checkpoint(along("src", "dst", "trust").unionByName(along("dst", "src", "distrust")))
     takes = F.when(F.col("kind") == "trust", 1.0).otherwise(1 - F.col("seed"))
     if not flows.isEmpty():
-        for _ in range(rounds):
+        while True:
             given = (scores.filter("score > 0").join(flows, ["host", "kind"])
                      .groupBy(F.col("to").alias("host"), "kind")
                      .agg((F.sum(F.col("score") * F.col("share")) * damping).alias("given")))

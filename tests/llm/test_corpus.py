@@ -16,7 +16,7 @@ from ledgerlake.llm.byte_windows import fit_languages, predict_languages
 from ledgerlake.llm.exact_copies import exact_copies
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.legacy_archive import read_arc, read_warc, write_warc
-from ledgerlake.llm.link_trust import judge_urls
+from ledgerlake.llm.link_trust import judge_urls, spread_trust
 from ledgerlake.llm.phrase_fingerprint import fingerprint, fingerprint_edits
 from ledgerlake.llm.piece_merges import PieceMerger, encode_and_decode
 from ledgerlake.llm.string_kernel import score_toxicity, train
@@ -206,3 +206,10 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
                                               {"bad.example/": "block"}).collect()}
     assert {i for i, r in found.items() if r.verdict == "block"} == {*range(30), 31}
     assert found[0].distrust == pytest.approx(0.85) and found[30].distrust == pytest.approx(0.85 / 4)
+
+
+def test_trust_in_a_link_cycle_settles(spark):
+    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("b", 0.0, 0.0)], "host string, trusted double, blocked double")
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "src string, dst string, links long")
+    trust = {r.host: r.trust for r in spread_trust(seeds, edges, tolerance=0.01).collect()}
+    assert trust == pytest.approx({"a": 1 / (1 - 0.85 ** 2), "b": 0.85 / (1 - 0.85 ** 2)}, abs=0.04)
