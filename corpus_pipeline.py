@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_windows import UNKNOWN, fit_languages, held_out, predict_languages
-from ledgerlake.llm.exact_copies import exact_copies
+from ledgerlake.llm.exact_copies import exact_copies, first_row, numbered
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.queries import TOXIC_FROM, documents, tokenizer_file, toxicity_model
 from ledgerlake.llm.string_kernel import score_toxicity
@@ -34,15 +34,17 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of each group with equal texts."""
+    rows = numbered(docs)
+    return rows.join(exact_copies(rows, row_col="_row").filter("kept").select("_row"), "_row", "left_semi").drop("_row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with nearly equal texts."""
-    dropped = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group with nearly equal texts: one with the smallest id."""
+    rows = numbered(docs)
+    kept = (near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first_row("doc_id").alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.byte_windows import fit_languages, held_out, predict_languages
-from ledgerlake.llm.exact_copies import exact_copies, normalised
+from ledgerlake.llm.exact_copies import exact_copies, normalised, numbered
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.link_trust import judge_urls
 from ledgerlake.llm.phrase_fingerprint import fingerprint_edits
@@ -65,9 +65,10 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with equal texts but for white space, and the digest of each text."""
-    docs = documents(spark, sf_dir)
-    digests = docs.select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
-    return exact_copies(docs).join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = numbered(documents(spark, sf_dir).select("doc_id", "text"))
+    digests = docs.select("_row", F.sha2(normalised("text"), 256).alias("text_sha256"))
+    return (exact_copies(docs, row_col="_row").join(digests, "_row")
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:

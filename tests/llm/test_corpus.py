@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from ledgerlake.llm import queries
 from ledgerlake.llm.byte_windows import fit_languages, predict_languages
 from ledgerlake.llm.exact_copies import exact_copies
 from ledgerlake.llm.jaccard_join import near_duplicates
@@ -213,3 +215,19 @@ def test_trust_in_a_link_cycle_settles(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "src string, dst string, links long")
     trust = {r.host: r.trust for r in spread_trust(seeds, edges, tolerance=0.01).collect()}
     assert trust == pytest.approx({"a": 1 / (1 - 0.85 ** 2), "b": 0.85 / (1 - 0.85 ** 2)}, abs=0.04)
+
+
+def test_each_row_is_judged_by_its_own_text_when_ids_repeat_or_are_null(spark, tmp_path):
+    def kept(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, "").collect()), key=str)
+
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, "a"), (3, "d")]
+    assert kept(corpus_pipeline.drop_copies, rows) == sorted([(1, "a"), (2, "b"), (None, "c"), (3, "d")], key=str)
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.exact_copy_groups(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 4
+
+    base, other, third = prose(80), prose(80), prose(80)
+    near = [(6, base + " x"), (6, other), (5, base), (None, base + " y"), (None, third)]
+    assert kept(corpus_pipeline.drop_near_copies, near) == sorted([(5, base), (6, other), (None, third)], key=str)
