@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint
+
 WINDOW = 128
 FILTERS = {2: 8, 3: 8, 4: 8}
 TRAIN_ROWS = 3000
+LEAST_ROWS = 20
 TRAIN_CHARS = 20_000
 WINDOWS_AT_ONCE = 2048
 LETTER = re.compile(r"[^\W\d_]")
@@ -125,12 +128,41 @@ class ByteNetwork:
                 [float(c[b]) if k else 0.0 for c, b, k in zip(chances, best, known, strict=True)])
 
 
+def shares_of(counts: dict[str, int], rows: int) -> dict[str, float]:
+    """The share of each language's texts to take for about ``rows`` in all: equally many of each, or all it has."""
+    shares = {}
+    for number, (lang, count) in enumerate(sorted(counts.items(), key=lambda c: (c[1], c[0]))):
+        taken = min(count, max(LEAST_ROWS, rows // (len(counts) - number)))
+        shares[lang] = taken / count
+        rows -= taken
+    return shares
+
+
+def sample_texts(docs: DataFrame, text_col: str, lang_col: str, rows: int) -> list[tuple[str, str]]:
+    """About ``rows`` different texts with their languages, chosen by a hash, equally many of each language if it has them.
+
+    Copies count as one text, in the language that most of them name.
+    """
+    usable = (F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (F.length(text_col) <= TRAIN_CHARS))
+    found = docs.filter(usable).select(F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"),
+                                       F.col(lang_col).alias("_lang"))
+    texts = checkpoint(found.groupBy("_hash", "_lang").agg(F.count(F.lit(1)).alias("n"))
+                       .groupBy("_hash").agg(F.max(F.struct("n", "_lang")).alias("most")).select("_hash", "most._lang"))
+    shares = shares_of(dict(texts.groupBy("_lang").count().collect()), rows)
+    if not shares:
+        return []
+    wanted = docs.sparkSession.createDataFrame([*shares.items()], "_lang string, _share double")
+    place = F.shiftrightunsigned("_hash", 11) / F.lit(2.0 ** 53)
+    chosen = texts.join(F.broadcast(wanted), "_lang").filter(place < F.col("_share")).select("_hash", "_lang")
+    picked = (found.select("_hash", "_text").join(F.broadcast(chosen), "_hash")
+              .groupBy("_hash").agg(F.first("_text").alias("text"), F.first("_lang").alias("lang")).collect())
+    return [(r.text, r.lang) for r in sorted(picked, key=lambda r: r[0])]
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   rows: int = TRAIN_ROWS) -> ByteNetwork | None:
-    """Train on ``rows`` labelled texts of at most ``TRAIN_CHARS`` characters, chosen by a hash; None without labels."""
-    usable = (F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}") & (F.length(text_col) <= TRAIN_CHARS))
-    sample = (docs.filter(usable).select(text_col, lang_col)
-              .orderBy(F.xxhash64(text_col), text_col, lang_col).limit(rows).collect())
+    """Train on about ``rows`` labelled texts of at most ``TRAIN_CHARS`` characters (:func:`sample_texts`); None without labels."""
+    sample = sample_texts(docs, text_col, lang_col, rows)
     if not sample:
         return None
     languages = sorted({r[1] for r in sample})

@@ -231,3 +231,10 @@ def test_each_row_is_judged_by_its_own_text_when_ids_repeat_or_are_null(spark, t
     base, other, third = prose(80), prose(80), prose(80)
     near = [(6, base + " x"), (6, other), (5, base), (None, base + " y"), (None, third)]
     assert kept(corpus_pipeline.drop_near_copies, near) == sorted([(5, base), (6, other), (None, third)], key=str)
+
+
+def test_copies_and_frequent_languages_leave_room_for_others(spark):
+    # Made-up texts: many copies in one language, a single text in another.
+    rows = [(f"okatu lemiko natu {'abcdefgh'[i % 8]}{'abcdefgh'[i // 8]}", "aa") for i in range(60)] * 40
+    network = fit_languages(spark.createDataFrame([*rows, ("schrink pfolz gerst", "bb")], "text string, lang string"), rows=30)
+    assert network.languages == ["aa", "bb"]
