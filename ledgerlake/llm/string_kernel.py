@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +13,12 @@ from pyspark.sql import functions as F
 ALPHABET = 64
 GAPS = {(1, 2): 0, (1, 3): 1, (2, 3): 1, (1, 4): 2, (2, 4): 2, (3, 4): 2}
 DECAY = 0.6
-LANDMARKS = 384
+SPAN = 8
+NORM = (SPAN * sum(DECAY ** (2 * gap) for gap in GAPS.values())) ** 0.5
+GAP = " " * (SPAN + 4)
+DISGUISE = re.compile(r"[^\w\s](?<=\w.)(?=\w)|\W(?<=\b\w.)(?=\w\b)", re.DOTALL)
+ROUNDS = 5
+LANDMARKS = 768
 TRAIN_TOXIC = 1500
 TRAIN_CLEAN = 3000
 TRAIN_CHARS = 20_000
@@ -33,78 +40,78 @@ def symbol_table() -> np.ndarray:
 SYMBOLS = symbol_table()
 
 
-class Words:
-    """The words of texts as numbers, with the three-character subsequences that each place begins.
+def undisguised(text: str) -> str:
+    """The text in lower case, without what stands inside words or between single letters to disguise them."""
+    return DISGUISE.sub("", text.lower())
 
-    A word includes the white space at both its ends.  A subsequence may skip
-    up to two characters and weighs ``DECAY`` for each, so an insult with
-    inserted or missing characters keeps most of its subsequences.
+
+class Passages:
+    """Texts as numbers, with the three-character subsequences that each place begins.
+
+    A passage is what begins at ``SPAN`` places in a row, white space included.
+    A subsequence may skip up to two characters and weighs ``DECAY`` for each,
+    so an insult with inserted or missing characters keeps most of them.
     """
 
     def __init__(self, texts: list[str]) -> None:
-        joined = " " + " ".join(texts).lower() + " "
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
-        self.symbols = SYMBOLS[np.minimum(codes, 0x1FFF)]
-        spaces = np.flatnonzero(self.symbols == 0)
-        self.starts = spaces[:-1]
-        self.sizes = np.diff(spaces)
-        self.room = np.repeat(spaces[1:], self.sizes) - np.arange(spaces[-1])
-        self.padded = np.concatenate([self.symbols, np.zeros(4, np.int32)])
-
-    def subsequences(self):
-        """For each kind of gap: its weight, the subsequence begun at each place, and whether it ends within the word."""
-        size = len(self.room)
-        first = self.padded[:size] * ALPHABET
-        for (second, third), gap in GAPS.items():
-            yield (DECAY ** gap, (first + self.padded[second:second + size]) * ALPHABET + self.padded[third:third + size],
-                   self.room >= third)
-
-    def norms(self) -> np.ndarray:
-        """The length of each word's subsequence vector, taking its subsequences as distinct."""
-        total = sum(DECAY ** (2 * gap) * np.maximum(self.sizes - third + 1, 0) for (_, third), gap in GAPS.items())
-        return np.sqrt(np.maximum(total, 1e-9))
-
-    def score(self, weights: np.ndarray) -> np.ndarray:
-        """The dot product of each word's normed vector with ``weights``, one for each subsequence."""
-        total = np.zeros(len(self.room), np.float32)
-        for decay, found, inside in self.subsequences():
-            total += np.float32(decay) * weights[found] * inside
-        return np.add.reduceat(total, self.starts) / self.norms() if len(self.starts) else np.zeros(0)
+        parts = [undisguised(text) for text in texts]
+        codes = np.frombuffer(GAP.join([*parts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+        self.symbols = np.r_[SYMBOLS[np.minimum(codes, 0x1FFF)], np.zeros(SPAN + 4, np.int32)]
+        self.sizes = np.array([len(part) + len(GAP) for part in parts])
+        self.firsts = np.r_[0, np.cumsum(self.sizes)[:-1]]
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The dot product of the passage at each place with ``weights``, one for each subsequence."""
+        size = len(self.symbols) - 4
+        total = np.zeros(size + 1)
+        for decay, found in subsequences(self.symbols):
+            total[1:] += decay * weights[found]
+        np.cumsum(total, out=total)
+        return (total[SPAN:] - total[:-SPAN])[:self.sizes.sum()] / NORM
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The symbols of the passages at ``places``, one row each."""
+        return self.symbols[places[:, None] + np.arange(SPAN + 4)].astype(np.uint8)
+
+
+def subsequences(symbols: np.ndarray):
+    """For each kind of gap: its weight and the subsequence begun at each place of the last axis but four."""
+    size = symbols.shape[-1] - 4
+    first = symbols[..., :size].astype(np.int32) * ALPHABET
+    for (second, third), gap in GAPS.items():
+        yield DECAY ** gap, (first + symbols[..., second:second + size]) * ALPHABET + symbols[..., third:third + size]
 
 
 class KernelMachine:
-    """A support vector machine over words, folded into one weight for each subsequence."""
+    """A support vector machine over passages, folded into one weight for each subsequence."""
 
     def __init__(self) -> None:
         self.weights = np.zeros(ALPHABET ** 3, np.float32)
         self.bias, self.curve = -1.0, np.array([0.0, 0.0, 0.0, -4.0])
 
-    def margins(self, words: list[str]) -> np.ndarray:
-        return Words(words).score(self.weights) + self.bias
-
-    def fit(self, landmarks: list[str], words: list[str], labels: np.ndarray, ridge: float = 1e-3) -> None:
-        """Squared-hinge machine on the landmark features of ``words``; labels are 1 and -1."""
-        marks = Words(landmarks)
-        owner = np.repeat(np.arange(len(marks.starts)), marks.sizes)
-        found = [(decay, codes[inside], owner[inside]) for decay, codes, inside in marks.subsequences()]
-        used, norms = np.unique(np.concatenate([c for _, c, _ in found])), marks.norms()
-        vectors = np.zeros((len(used) + 1, len(landmarks)), np.float32)
-        for decay, codes, who in found:
-            np.add.at(vectors, (np.searchsorted(used, codes), who), decay / norms[who])
+    def fit(self, landmarks: np.ndarray, passages: np.ndarray, labels: np.ndarray, ridge: float = 1e-4) -> None:
+        """Squared-hinge machine on the landmark features of ``passages``; labels are 1 and -1."""
+        found = list(subsequences(landmarks))
+        used = np.unique(np.concatenate([codes.ravel() for _, codes in found]))
+        used = used[used > 0]
         place = np.full(ALPHABET ** 3, len(used), np.int32)
         place[used] = np.arange(len(used))
+        vectors = np.zeros((len(used) + 1, len(landmarks)), np.float32)
+        for decay, codes in found:
+            np.add.at(vectors, (place[codes], np.arange(len(landmarks))[:, None]), decay / NORM)
+        vectors[-1] = 0
 
-        def kernel(part: list[str]) -> np.ndarray:
-            some = Words(part)
-            total = np.zeros((len(some.room), len(landmarks)), np.float32)
-            for decay, codes, inside in some.subsequences():
-                total += np.float32(decay) * vectors[np.where(inside, place[codes], len(used))]
-            return np.add.reduceat(total, some.starts, axis=0) / some.norms()[:, None]
+        def kernel(part: np.ndarray) -> np.ndarray:
+            total = np.zeros((len(part), len(landmarks)), np.float32)
+            for decay, codes in subsequences(part):
+                for column in place[codes].T:
+                    total += np.float32(decay / NORM) * vectors[column]
+            return total
 
         values, basis = np.linalg.eigh(kernel(landmarks).astype(np.float64))
         keep = values > 1e-3
         whiten = basis[:, keep] / np.sqrt(values[keep])
-        x = np.concatenate([kernel(words[i:i + 2000]) @ whiten for i in range(0, len(words), 2000)])
+        x = np.concatenate([kernel(passages[i:i + 2000]) @ whiten for i in range(0, len(passages), 2000)])
         x = np.c_[x, np.ones(len(x))]
         weight = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
         w = np.zeros(x.shape[1])
@@ -116,15 +123,24 @@ class KernelMachine:
         self.weights[used] = vectors[:-1] @ (whiten @ w[:-1])
         self.bias = float(w[-1])
 
+    def strongest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The passage of each text that looks most toxic, and its margin."""
+        rows, margins = [], []
+        for part in portions(texts):
+            passages = Passages(part)
+            scores = passages.scores(self.weights)
+            best = np.array([a + scores[a:a + n].argmax() for a, n in zip(passages.firsts, passages.sizes, strict=True)])
+            rows.append(passages.at(best))
+            margins.append(scores[best] + self.bias)
+        return np.concatenate(rows), np.concatenate(margins)
+
     def evidence(self, texts: list[str]) -> np.ndarray:
-        """For each text: the margin of its most toxic word, how many words look toxic, and its length, both as logarithms."""
-        words = Words(texts)
-        ends = np.cumsum([len(t.lower()) + 1 for t in texts])
-        firsts = np.searchsorted(words.starts, np.r_[0, ends[:-1]])
-        margins = words.score(self.weights) + self.bias
-        return np.c_[np.clip(np.maximum.reduceat(margins, firsts), -1.5, 1.5),
-                     np.log1p(np.add.reduceat(np.clip(margins + 0.5, 0, 1), firsts)),
-                     np.log(np.diff(np.r_[firsts, len(margins)])), np.ones(len(texts))]
+        """For each text: the margin of its most toxic passage, how many places look toxic, and its length, both as logarithms."""
+        passages = Passages(texts)
+        margins = passages.scores(self.weights) + self.bias
+        return np.c_[np.clip(np.maximum.reduceat(margins, passages.firsts), -1.5, 1.5),
+                     np.log1p(np.add.reduceat(np.clip(margins + 0.5, 0, 1), passages.firsts)),
+                     np.log(passages.sizes), np.ones(len(texts))]
 
     def chances(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -132,7 +148,7 @@ class KernelMachine:
 
     def calibrate(self, texts: list[str], labels: np.ndarray) -> None:
         """Turn a text's evidence into a probability by a logistic curve."""
-        x = np.concatenate([self.evidence(texts[i:i + 500]) for i in range(0, len(texts), 500)])
+        x = np.concatenate([self.evidence(part) for part in portions(texts)])
         w = np.zeros(x.shape[1])
         for _ in range(40):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -140,8 +156,21 @@ class KernelMachine:
         self.curve = w
 
 
-def telling_words(toxic: list[str], clean: list[str]) -> tuple[list[str], list[str]]:
-    """Words that toxic texts hold too often for chance, and the other words of clean texts.
+def portions(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in lists of about ``CHARS_AT_ONCE`` characters; null counts as empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size > CHARS_AT_ONCE:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def telling_words(toxic: list[str], clean: list[str]) -> list[str]:
+    """Words that toxic texts hold too often for chance.
 
     A word counts once in a text.  In toxic texts it counts no more often than
     it has different words before it, so that copies of one toxic text don't
@@ -164,35 +193,41 @@ def telling_words(toxic: list[str], clean: list[str]) -> tuple[list[str], list[s
     rate = np.clip(seen / np.maximum(there, 1), 1e-9, 1 - 1e-9)
     surprise = there * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
     telling = (rate > max(0.5, 2 * share)) & (surprise > np.log(100 * (len(contexts) + 1)))
-    found = [names[i] for i in np.argsort(-surprise, kind="stable") if telling[i]]
-    return found, sorted(plain.keys() - set(found))
+    return [names[i] for i in np.argsort(-surprise, kind="stable") if telling[i]]
 
 
 def train(toxic: list[str], clean: list[str], seed: int = 7) -> KernelMachine:
     """Train on toxic and clean texts.
 
-    Words that tell toxic texts from clean ones are the positive examples,
-    words of clean texts the negative ones; those that come out too high are
-    added, and become landmarks, until none is left.  Without toxic or clean
-    texts every text gets a low score.
+    Only some passage of a toxic text is toxic, and none of a clean one.  The
+    first positive examples are the words that tell toxic texts from clean
+    ones; from then on each toxic text adds the passage that looks most toxic, so
+    rare insults that resemble others count too.  Negative examples are
+    passages of clean texts, at random and those that look most toxic.
+    Without toxic or clean texts every text gets a low score.
     """
     machine = KernelMachine()
-    positive, plain = telling_words(toxic, clean) if toxic and clean else ([], [])
-    if not positive:
+    telling = telling_words([undisguised(t) for t in toxic], [undisguised(t) for t in clean]) if toxic and clean else []
+    if not telling:
         return machine
     random = np.random.default_rng(seed)
-    negative = [plain[i] for i in random.permutation(len(plain))[:20_000]]
-    hard: list[str] = []
-    for _ in range(4):
-        landmarks = [*positive[:LANDMARKS // 2], *hard[:LANDMARKS // 4], *negative[:LANDMARKS // 4]]
-        words = [*positive, *hard, *negative]
-        machine.fit(landmarks, words, np.where(np.arange(len(words)) < len(positive), 1.0, -1.0))
-        margins = machine.margins(plain)
-        seen = set(hard)
-        worst = [plain[i] for i in np.argsort(-margins)[:2000] if margins[i] > -0.7 and plain[i] not in seen]
-        if not worst:
-            break
-        hard = worst + hard
+    others = []
+    for part in portions(clean):
+        passages = Passages(part)
+        places = passages.firsts[:, None] + random.random((len(part), 4)) * (passages.sizes - len(GAP))[:, None]
+        others.append(passages.at(places.astype(int).ravel()))
+    negative = random.permutation(np.concatenate(others))
+    words = Passages([f" {word} " for word in telling])
+    known = words.at(words.firsts)
+    positive, hard = known, negative[:0]
+    for _ in range(ROUNDS):
+        marks = [known[:LANDMARKS // 4], random.permutation(positive)[:LANDMARKS // 4], hard[:LANDMARKS // 4], negative[:LANDMARKS // 4]]
+        passages = np.concatenate([positive, hard, negative])
+        machine.fit(np.concatenate(marks), passages, np.where(np.arange(len(passages)) < len(positive), 1.0, -1.0))
+        found, margins = machine.strongest(clean)
+        hard = np.concatenate([found[np.argsort(-margins)][:(margins > -0.7).sum()], hard])
+        found, margins = machine.strongest(toxic)
+        positive = np.concatenate([known, found[margins > -0.5]])
     machine.calibrate([*toxic, *clean], np.r_[np.ones(len(toxic)), np.zeros(len(clean))])
     return machine
 
@@ -220,15 +255,7 @@ def score_toxicity(docs: DataFrame, machine: KernelMachine, text_col: str = "tex
     def scored(texts):
         import pandas as pd
 
-        out, part, size = [], [], 0
-        for text in texts:
-            part.append(text or "")
-            size += len(part[-1])
-            if size > CHARS_AT_ONCE:
-                out.append(shared.value.chances(part))
-                part, size = [], 0
-        if part:
-            out.append(shared.value.chances(part))
+        out = [shared.value.chances(part) for part in portions(texts)]
         return pd.Series(np.concatenate(out) if out else [], dtype="float64")
 
     return docs.withColumn("score", scored(F.col(text_col)))

@@ -238,3 +238,15 @@ def test_copies_and_frequent_languages_leave_room_for_others(spark):
     rows = [(f"okatu lemiko natu {'abcdefgh'[i % 8]}{'abcdefgh'[i // 8]}", "aa") for i in range(60)] * 40
     network = fit_languages(spark.createDataFrame([*rows, ("schrink pfolz gerst", "bb")], "text string, lang string"), rows=30)
     assert network.languages == ["aa", "bb"]
+
+
+def test_disguised_and_rare_toxic_words_are_found():
+    # Made-up insults stand in for real ones; "gruxopil" and its like are each too rare to stand out as words.
+    endings = ["il", "an", "ot", "ed", "um", "is", "or", "al", "ub", "et"]
+    clean = [prose(40) for _ in range(300)]
+    toxic = [f"{prose(20)} {DRAW.choice(['gruxop', 'vizzek'])} {prose(10)}" for _ in range(80)]
+    toxic += [f"{prose(20)} gruxop{end} {prose(10)}" for end in endings]
+    machine = train(toxic, clean)
+    words = ["gruxop", "gru-xop", "g.r.u.x.o.p", "g r u x o p", "v i z z e k", "gruxopil", "gruxopesti"]
+    assert min(machine.chances([f"{prose(20)} {word} {prose(10)}" for word in words])) >= 0.7
+    assert np.mean(machine.chances([prose(31) for _ in range(100)]) < 0.5) > 0.97
