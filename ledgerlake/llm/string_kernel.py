@@ -196,7 +196,7 @@ def telling_words(toxic: list[str], clean: list[str]) -> list[str]:
     return [names[i] for i in np.argsort(-surprise, kind="stable") if telling[i]]
 
 
-def train(toxic: list[str], clean: list[str], seed: int = 7) -> KernelMachine:
+def train(toxic: list[str], clean: list[str], odds: float | None = None, seed: int = 7) -> KernelMachine:
     """Train on toxic and clean texts.
 
     Only some passage of a toxic text is toxic, and none of a clean one.  The
@@ -204,7 +204,9 @@ def train(toxic: list[str], clean: list[str], seed: int = 7) -> KernelMachine:
     ones; from then on each toxic text adds the passage that looks most toxic, so
     rare insults that resemble others count too.  Negative examples are
     passages of clean texts, at random and those that look most toxic.
-    Without toxic or clean texts every text gets a low score.
+    ``odds`` are those of toxic to clean texts where these come from, when they
+    are samples of different shares; the probabilities hold for them.  Without
+    toxic or clean texts every text gets a low score.
     """
     machine = KernelMachine()
     telling = telling_words([undisguised(t) for t in toxic], [undisguised(t) for t in clean]) if toxic and clean else []
@@ -229,18 +231,24 @@ def train(toxic: list[str], clean: list[str], seed: int = 7) -> KernelMachine:
         found, margins = machine.strongest(toxic)
         positive = np.concatenate([known, found[margins > -0.5]])
     machine.calibrate([*toxic, *clean], np.r_[np.ones(len(toxic)), np.zeros(len(clean))])
+    if odds:
+        machine.curve[-1] += np.log(odds * len(clean) / len(toxic))
     return machine
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", toxic_rows: int = TRAIN_TOXIC,
                  clean_rows: int = TRAIN_CLEAN) -> KernelMachine:
     """Train on at most so many labelled texts of at most ``TRAIN_CHARS`` characters, chosen by a hash."""
+    usable = labelled.filter(F.col(text_col).isNotNull() & (F.length(text_col) <= TRAIN_CHARS))
+
     def sample(label: int, rows: int) -> list[str]:
-        usable = (F.col(label_col) == label) & F.col(text_col).isNotNull() & (F.length(text_col) <= TRAIN_CHARS)
-        return [r[0] for r in labelled.filter(usable).select(text_col).distinct()
+        return [r[0] for r in usable.filter(F.col(label_col) == label).select(text_col).distinct()
                 .orderBy(F.xxhash64(text_col), text_col).limit(rows).collect()]
 
-    return train(sample(1, toxic_rows), sample(0, clean_rows))
+    there = dict(usable.select(F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("text")).distinct()
+                 .groupBy("label").count().collect())
+    odds = there[1] / there[0] if there.get(0) and there.get(1) else None
+    return train(sample(1, toxic_rows), sample(0, clean_rows), odds)
 
 
 def score_toxicity(docs: DataFrame, machine: KernelMachine, text_col: str = "text") -> DataFrame:

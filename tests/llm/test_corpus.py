@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -21,7 +22,7 @@ from ledgerlake.llm.legacy_archive import read_arc, read_warc, write_warc
 from ledgerlake.llm.link_trust import judge_urls, spread_trust
 from ledgerlake.llm.phrase_fingerprint import fingerprint, fingerprint_edits
 from ledgerlake.llm.piece_merges import PieceMerger, encode_and_decode
-from ledgerlake.llm.string_kernel import score_toxicity, train
+from ledgerlake.llm.string_kernel import fit_toxicity, score_toxicity, train
 from ledgerlake.llm.token_files import round_trip
 from ledgerlake.llm.vector_packing import Limits, Packer, pack_texts
 
@@ -250,3 +251,13 @@ def test_disguised_and_rare_toxic_words_are_found():
     words = ["gruxop", "gru-xop", "g.r.u.x.o.p", "g r u x o p", "v i z z e k", "gruxopil", "gruxopesti"]
     assert min(machine.chances([f"{prose(20)} {word} {prose(10)}" for word in words])) >= 0.7
     assert np.mean(machine.chances([prose(31) for _ in range(100)]) < 0.5) > 0.97
+
+
+def test_probabilities_hold_for_the_true_share_of_toxic_texts(spark):
+    # A made-up insult stands in for a real one.
+    rows = [(prose(30), 0) for _ in range(600)] + [(f"{prose(15)} gruxop {prose(15)}", 1) for _ in range(100)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    drawn = labelled.filter("toxic = 0").orderBy(F.xxhash64("text"), "text").limit(300).union(labelled.filter("toxic = 1"))
+    asked = [f"{prose(15)} {word} {prose(15)}" for word in ["gruxop", "gruop", "rux", "amber"]]
+    true, even = (fit_toxicity(table, clean_rows=300).chances(asked) for table in (labelled, drawn))
+    assert np.log(even / (1 - even)) - np.log(true / (1 - true)) == pytest.approx(np.log(600 / 300), abs=0.01)
