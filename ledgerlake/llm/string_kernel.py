@@ -27,10 +27,8 @@ CHARS_AT_ONCE = 1_000_000
 
 def symbol_table() -> np.ndarray:
     """A number below ``ALPHABET`` for each character code: 0 for white space, 1 to 26 for a to z, then shared ones."""
-    table = np.array([37 + code % 26 for code in range(0x2000)], np.int32)
-    for code in range(0x2000):
-        if chr(code).isspace():
-            table[code] = 0
+    table = 37 + np.arange(0x110000, dtype=np.int32) % 26
+    table[[code for code in range(0x3001) if chr(code).isspace()]] = 0
     table[ord("a"):ord("z") + 1] = np.arange(1, 27)
     table[ord("0"):ord("9") + 1] = np.arange(27, 37)
     table[[ord(c) for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = 63
@@ -56,7 +54,7 @@ class Passages:
     def __init__(self, texts: list[str]) -> None:
         parts = [undisguised(text) for text in texts]
         codes = np.frombuffer(GAP.join([*parts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-        self.symbols = np.r_[SYMBOLS[np.minimum(codes, 0x1FFF)], np.zeros(SPAN + 4, np.int32)]
+        self.symbols = np.r_[SYMBOLS[codes], np.zeros(SPAN + 4, np.int32)]
         self.sizes = np.array([len(part) + len(GAP) for part in parts])
         self.firsts = np.r_[0, np.cumsum(self.sizes)[:-1]]
 

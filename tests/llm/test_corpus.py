@@ -261,3 +261,15 @@ def test_probabilities_hold_for_the_true_share_of_toxic_texts(spark):
     asked = [f"{prose(15)} {word} {prose(15)}" for word in ["gruxop", "gruop", "rux", "amber"]]
     true, even = (fit_toxicity(table, clean_rows=300).chances(asked) for table in (labelled, drawn))
     assert np.log(even / (1 - even)) - np.log(true / (1 - true)) == pytest.approx(np.log(600 / 300), abs=0.01)
+
+
+def test_toxic_words_differ_from_clean_ones_of_equal_length_in_korean_letters():
+    # Made-up words of three Korean syllables; one of them marks the toxic texts.
+    words = ["".join(chr(0xAC00 + DRAW.randrange(11172)) for _ in range(3)) for _ in range(200)]
+
+    def row(*more: str) -> str:
+        return " ".join([*(DRAW.choice(words[1:]) for _ in range(20)), *more, DRAW.choice(words[1:])])
+
+    machine = train([row(words[0]) for _ in range(120)], [row() for _ in range(400)])
+    assert min(machine.chances([row(words[0]) for _ in range(20)])) >= 0.7
+    assert max(machine.chances([row() for _ in range(20)])) < 0.5
