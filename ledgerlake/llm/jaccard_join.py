@@ -1,4 +1,4 @@
-"""N-gram Jaccard join: blocks of texts with a rare shingle in common, each searched by an R-tree over shingle counts."""
+"""N-gram Jaccard join: texts with a rare shingle in common are searched by an R-tree over shingle counts, then verified."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.meetings import close_pairs
 from ledgerlake.llm.spread import join_spread, runs
 from ledgerlake.operators.components import connected_components
 from ledgerlake.session import checkpoint
@@ -18,6 +19,7 @@ WORDS = 5
 LIKE = 80  # per cent of the union
 SKETCH = 1 << 20
 GROUPS = 64
+FULL = 255
 FANOUT = 16
 GROUP_WEIGHT = 4_000_000
 TEXT_WEIGHT = 256
@@ -44,13 +46,14 @@ def powers(base: int, size: int) -> np.ndarray:
 
 
 class Shingler:
-    """Sets of word shingles as sorted 64-bit hashes."""
+    """Sets of shingles of so many words as sorted 64-bit hashes."""
 
-    def __init__(self) -> None:
+    def __init__(self, words: int) -> None:
+        self.words = words
         self.up = self.down = np.zeros(0, np.uint64)
 
     def sets(self, texts: list[str]) -> list[np.ndarray]:
-        """One set per text: its distinct runs of ``WORDS`` words, or all its words as one when there are fewer."""
+        """One set per text: its distinct runs of ``words`` words, or all its words as one when there are fewer."""
         parts = [t.encode("utf-8", "replace") for t in texts]
         data = np.frombuffer(b" ".join([*parts, b""]) or b" ", np.uint8)
         if len(data) > len(self.up):
@@ -61,14 +64,14 @@ class Shingler:
         starts, ends = edge[::2], edge[1::2]
         sums = np.r_[np.uint64(0), np.cumsum((LOWER[data] + np.uint64(1)) * self.up[:len(data)])]
         words = mixed((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-        runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
-        for k in range(WORDS):
-            runs = mixed(runs + words[k:len(words) - WORDS + 1 + k] + np.uint64(k)) if len(runs) else runs
+        runs = np.zeros(max(0, len(words) - self.words + 1), np.uint64)
+        for k in range(self.words):
+            runs = mixed(runs + words[k:len(words) - self.words + 1 + k] + np.uint64(k)) if len(runs) else runs
         firsts = np.searchsorted(starts, np.r_[0, np.cumsum([len(p) + 1 for p in parts])])
         out = []
         for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
-            if b - a >= WORDS:
-                found = np.sort(runs[a:b - WORDS + 1])
+            if b - a >= self.words:
+                found = np.sort(runs[a:b - self.words + 1])
                 out.append(found[np.r_[True, found[1:] != found[:-1]]])
             elif b > a:
                 few = hashlib.blake2b(words[a:b].tobytes(), digest_size=8).digest()
@@ -100,7 +103,7 @@ def shingle_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     width = SKETCH // parts
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, total = Shingler(), np.zeros(SKETCH, np.uint32)
+        shingler, total = Shingler(WORDS), np.zeros(SKETCH, np.uint32)
         for batch in batches:
             for found in shingler.stream(batch.column(0)):
                 np.add.at(total, bucket(found), 1)
@@ -124,7 +127,7 @@ def shingle_counts(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def rare_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each text's set: ``_id``, ``n_shingles``, ``_key`` (a digest of the set) and ``_rare``.
+    """Each text's set: ``_id``, ``n_shingles``, ``_key`` (a digest of the set), ``_rare`` and ``_point`` (:func:`packed_counts`).
 
     ``_rare`` holds the set's rarest shingles, as many as it may lack in a set
     that is alike, and one more: two sets that are alike have one of them in
@@ -134,21 +137,22 @@ def rare_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text_col))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(WORDS)
         for batch in batches:
-            sizes, keys, rare = [], [], []
+            sizes, keys, rare, points = [], [], [], []
             for found in shingler.stream(batch.column(1)):
                 sizes.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
                 lacks = len(found) - -(-LIKE * len(found) // 100)
                 order = np.argsort(counts.value[bucket(found)], kind="stable")[:lacks + 1]
                 rare.append(found[order].view(np.int64))
+                points.append(packed_counts(found))
             ends = np.r_[0, np.cumsum([len(r) for r in rare])]
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare) if rare else [], pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists],
-                                             ["_id", "n_shingles", "_key", "_rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists,
+                                              pa.array(points, pa.binary())], ["_id", "n_shingles", "_key", "_rare", "_point"])
 
-    return docs.select(id_col, text_col).mapInArrow(described, "_id long, n_shingles long, _key binary, _rare array<long>")
+    return docs.select(id_col, text_col).mapInArrow(described, "_id long, n_shingles long, _key binary, _rare array<long>, _point binary")
 
 
 class CountTree:
@@ -176,10 +180,38 @@ class CountTree:
                 found = found[found < len(self.levels[depth - 1][1])]
         return found
 
-    def may_match(self, depth: int, nodes: np.ndarray, point: np.ndarray, size: int) -> np.ndarray:
+    def may_match(self, depth: int, nodes: np.ndarray, points: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
         high, least = self.levels[depth]
-        overlap = np.minimum(high[nodes], point).sum(axis=1)
-        return (100 + LIKE) * overlap >= LIKE * (least[nodes] + size)
+        overlap = np.minimum(high[nodes], points).sum(axis=1)
+        return (100 + LIKE) * overlap >= LIKE * (least[nodes] + sizes)
+
+
+def group_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall in each of ``GROUPS`` groups."""
+    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+
+
+def packed_counts(shingles: np.ndarray) -> bytes:
+    """The size of a set and its group counts in a byte each, for :class:`CountPoints`."""
+    return np.uint32(len(shingles)).tobytes() + np.minimum(group_counts(shingles), FULL).astype(np.uint8).tobytes()
+
+
+class CountPoints:
+    """An R-tree over the packed counts of the sets in a bucket; a full byte stands for any larger count."""
+
+    def __init__(self, rows: np.ndarray) -> None:
+        self.sizes = np.ascontiguousarray(rows[:, :4]).view("<u4")[:, 0].astype(np.int64)
+        self.counts = rows[:, 4:].astype(np.int32)
+        self.counts[self.counts == FULL] = 1 << 20
+        self.order = np.argsort(self.sizes, kind="stable")
+        self.tree = CountTree(self.counts[self.order], self.sizes[self.order])
+        self.places = np.argsort(self.order)
+
+    def alike(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.tree.may_match(0, self.places[a], self.counts[b], self.sizes[b])
+
+    def near(self, row: int) -> np.ndarray:
+        return self.order[self.tree.search(self.counts[row], self.sizes[row])]
 
 
 def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -188,7 +220,7 @@ def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
     sizes = np.array([len(sets[i]) for i in order])
     _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     ends = np.r_[0, np.cumsum(sizes)]
-    points = np.stack([np.bincount((sets[i] & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for i in order]).astype(np.int32)
+    points = np.stack([group_counts(sets[i]) for i in order]).astype(np.int32)
     tree, root = CountTree(points, sizes), np.arange(len(sets))
     mark = np.zeros(tokens.max(initial=0) + 1, bool)
     for i in range(len(sets)):
@@ -214,14 +246,17 @@ def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         mark[own] = False
 
 
-def search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each group of texts for links; rows come sorted by group."""
-    shingler = Shingler()
-    for group in runs(batches, ["_group"]):
-        ids = group["_id"].to_pylist()
-        pairs = [(ids[a], ids[b]) for a, b in linked(list(shingler.stream(group["_text"])))] if len(ids) > 1 else []
-        if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pairs)], ["a", "b"])
+def search_groups(words: int):
+    """Search each group of texts for links between their sets of shingles; rows come sorted by group."""
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(words)
+        for group in runs(batches, ["_group"]):
+            ids = group["_id"].to_pylist()
+            pairs = [(ids[a], ids[b]) for a, b in linked(list(shingler.stream(group["_text"])))] if len(ids) > 1 else []
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pairs)], ["a", "b"])
+
+    return searched
 
 
 def in_groups(members: DataFrame) -> DataFrame:
@@ -257,6 +292,33 @@ def in_groups(members: DataFrame) -> DataFrame:
             .select("_id", F.concat_ws(":", "_cluster", "_pair").alias("_group")).distinct())
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row for each different set: ``copies`` and what its smallest ``_id`` has besides ``_key``."""
+    own = [c for c in sets.columns if c not in ("_id", "_key")]
+    return checkpoint(sets.filter("_key is not null and _id is not null").groupBy("_key")
+                      .agg(F.min(F.struct("_id", *own)).alias("first"), F.count(F.lit(1)).alias("copies"))
+                      .select("_key", "copies", "first.*"))
+
+
+def link_sets(texts: DataFrame, sets: DataFrame, classes: DataFrame, close: DataFrame, words: int) -> DataFrame:
+    """Verify which of the ``close`` sets are alike; return ``_id``, ``n_shingles`` and ``component_id`` for all ``sets``.
+
+    ``texts`` has ``_id`` and ``_text``, ``classes`` comes from
+    :func:`distinct_sets`, and ``close`` has pairs that connect all sets which
+    may be alike.  Only texts of such sets are read again.
+    """
+    clusters = connected_components(close)
+    members = checkpoint(clusters.select(F.col("node").alias("_id"), F.col("component").alias("_cluster"))
+                         .join(classes.select("_id", F.col("n_shingles").alias("_size")), "_id"))
+    links = checkpoint(texts.join(in_groups(members), "_id").select("_group", "_id", "_text")
+                       .repartition("_group").sortWithinPartitions("_group").mapInArrow(search_groups(words), "a long, b long"))
+    joined = connected_components(links)
+    named = (classes.join(joined, F.col("_id") == F.col("node"), "left").filter("copies > 1 or node is not null")
+             .select("_key", F.coalesce("component", "_id").alias("component_id")))
+    return (join_spread(sets.select("_id", "n_shingles", "_key"), checkpoint(named), ["_key"], "_id")
+            .select("_id", "n_shingles", F.when(F.col("_id").isNotNull(), F.coalesce("component_id", "_id")).alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of five-word shingles are alike; return ``id_col``, ``n_shingles``, ``component_id``.
 
@@ -264,9 +326,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two texts link when their sets have at least 80 % of their union in
     common, exactly; ``component_id`` is the smallest id that links reach.
 
-    Texts with equal sets count once.  Texts that share a rare shingle
-    (:func:`rare_shingles`) form clusters; a cluster's sets are searched by
-    their counts (:class:`CountTree`) and the pairs found are verified.
+    Texts with equal sets count once.  Sets that share a rare shingle
+    (:func:`rare_shingles`) meet in its bucket, where an R-tree over their
+    counts (:class:`CountTree`) finds those that may be alike; only their
+    texts are read again and verified.
 
     Null and empty texts have no shingles and link with nothing, not even each
     other.  A null id is never a ``component_id`` of another row and keeps a
@@ -274,21 +337,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Extra columns are ignored.  An empty table gives an empty result.
     """
     sets = checkpoint(rare_shingles(docs, id_col, text_col))
-    classes = checkpoint(sets.filter("_key is not null and _id is not null").groupBy("_key")
-                         .agg(F.min(F.struct("_id", "n_shingles", "_rare")).alias("first"), F.count(F.lit(1)).alias("copies"))
-                         .select("_key", "copies", "first.*"))
-    postings = classes.select("_id", F.explode("_rare").alias("shingle"))
-    shared = checkpoint(postings.groupBy("shingle").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n"))
-                        .filter("n > 1").select("shingle", "_first"))
-    clusters = connected_components(postings.join(shared, "shingle").select("_id", "_first"))
-    members = checkpoint(clusters.select(F.col("node").alias("_id"), F.col("component").alias("_cluster"))
-                         .join(classes.select("_id", F.col("n_shingles").alias("_size")), "_id"))
+    classes = distinct_sets(sets)
+    close = close_pairs(classes.select("_id", "_point", F.col("_rare").alias("_buckets")), CountPoints)
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    links = checkpoint(texts.join(in_groups(members), "_id").select("_group", "_id", "_text")
-                       .repartition("_group").sortWithinPartitions("_group").mapInArrow(search_groups, "a long, b long"))
-    joined = connected_components(links)
-    named = (classes.join(joined, F.col("_id") == F.col("node"), "left").filter("copies > 1 or node is not null")
-             .select("_key", F.coalesce("component", "_id").alias("component_id")))
-    return (join_spread(sets.select("_id", "n_shingles", "_key"), checkpoint(named), ["_key"], "_id")
-            .select(F.col("_id").alias(id_col), "n_shingles",
-                    F.when(F.col("_id").isNotNull(), F.coalesce("component_id", "_id")).alias("component_id")))
+    return link_sets(texts, sets, classes, close, WORDS).withColumnRenamed("_id", id_col)

@@ -13,6 +13,7 @@ from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.link_trust import judge_urls
 from ledgerlake.llm.phrase_fingerprint import fingerprint_edits
 from ledgerlake.llm.piece_merges import encode_and_decode
+from ledgerlake.llm.signature_join import near_copies
 from ledgerlake.llm.string_kernel import KernelMachine, fit_toxicity, score_toxicity
 from ledgerlake.llm.token_files import round_trip
 from ledgerlake.llm.vector_packing import pack_texts
@@ -63,6 +64,11 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, sf_dir))
 
 
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked by four fifths of their four-word shingles, and which one of each group stays."""
+    return near_copies(documents(spark, sf_dir))
+
+
 def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with equal texts but for white space, and the digest of each text."""
     docs = numbered(documents(spark, sf_dir).select("doc_id", "text"))

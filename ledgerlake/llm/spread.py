@@ -44,3 +44,20 @@ def runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
             start = i
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows from a stream sorted by ``key``, none of which ends within a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table[key].to_numpy()
+        whole = int((keys != keys[-1]).sum())
+        if whole:
+            yield table.slice(0, whole)
+        held = table.slice(whole).to_batches()
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
