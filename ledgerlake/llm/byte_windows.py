@@ -17,6 +17,7 @@ FILTERS = {2: 8, 3: 8, 4: 8}
 TRAIN_ROWS = 3000
 LEAST_ROWS = 20
 TRAIN_CHARS = 20_000
+TRAIN_WINDOWS = 32
 WINDOWS_AT_ONCE = 2048
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
@@ -161,7 +162,11 @@ def sample_texts(docs: DataFrame, text_col: str, lang_col: str, rows: int) -> li
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   rows: int = TRAIN_ROWS) -> ByteNetwork | None:
-    """Train on about ``rows`` labelled texts of at most ``TRAIN_CHARS`` characters (:func:`sample_texts`); None without labels."""
+    """Train on about ``rows`` labelled texts of at most ``TRAIN_CHARS`` characters (:func:`sample_texts`); None without labels.
+
+    Of a text with more than ``TRAIN_WINDOWS`` windows, up to that many are
+    taken at equal distances from its beginning to its end.
+    """
     sample = sample_texts(docs, text_col, lang_col, rows)
     if not sample:
         return None
@@ -169,7 +174,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     windows, labels = [], []
     for text, lang in sample:
         found = np.frombuffer(windows_of(text), np.uint8).reshape(-1, WINDOW)
-        windows.append(found[:32])
+        windows.append(found[::-(-len(found) // TRAIN_WINDOWS)])
         labels += [languages.index(lang)] * len(windows[-1])
     network = ByteNetwork(languages)
     network.train(np.concatenate(windows), np.array(labels))

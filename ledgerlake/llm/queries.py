@@ -39,7 +39,7 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> KernelMachine:
     """Train on the labelled documents that aren't held out."""
     labels = (spark.read.parquet(f"{sf_dir}/labels.parquet").filter("toxic is not null").groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).filter(~held_out("doc_id")))
-    return fit_toxicity(documents(spark, sf_dir).select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(documents(spark, sf_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import checkpoint
+
 ALPHABET = 64
 GAPS = {(1, 2): 0, (1, 3): 1, (2, 3): 1, (1, 4): 2, (2, 4): 2, (3, 4): 2}
 DECAY = 0.6
@@ -55,7 +57,7 @@ class Passages:
         parts = [undisguised(text) for text in texts]
         codes = np.frombuffer(GAP.join([*parts, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
         self.symbols = np.r_[SYMBOLS[codes], np.zeros(SPAN + 4, np.int32)]
-        self.sizes = np.array([len(part) + len(GAP) for part in parts])
+        self.sizes = np.array([len(part) + len(GAP) for part in parts], np.int64)
         self.firsts = np.r_[0, np.cumsum(self.sizes)[:-1]]
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
@@ -109,14 +111,19 @@ class KernelMachine:
         values, basis = np.linalg.eigh(kernel(landmarks).astype(np.float64))
         keep = values > 1e-3
         whiten = basis[:, keep] / np.sqrt(values[keep])
-        x = np.concatenate([kernel(passages[i:i + 2000]) @ whiten for i in range(0, len(passages), 2000)])
-        x = np.c_[x, np.ones(len(x))]
+        blocks = range(0, len(passages), 2000)
+        x = [np.c_[kernel(passages[i:i + 2000]) @ whiten, np.ones(len(passages[i:i + 2000]))].astype(np.float32) for i in blocks]
         weight = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
-        w = np.zeros(x.shape[1])
+        w = np.zeros(x[0].shape[1])
         for _ in range(12):
-            active = labels * (x @ w) < 1
-            part = x[active] * weight[active, None]
-            w = np.linalg.solve(part.T @ x[active] + ridge * np.diag([*[1.0] * (len(w) - 1), 1e-3]), part.T @ labels[active])
+            left, right = ridge * np.diag([*[1.0] * (len(w) - 1), 1e-3]), np.zeros(len(w))
+            for i, part in zip(blocks, x, strict=True):
+                active = labels[i:i + 2000] * (part @ w) < 1
+                part = part[active].astype(np.float64)
+                weighted = part * weight[i:i + 2000][active, None]
+                left += weighted.T @ part
+                right += weighted.T @ labels[i:i + 2000][active]
+            w = np.linalg.solve(left, right)
         self.weights = np.zeros(ALPHABET ** 3, np.float32)
         self.weights[used] = vectors[:-1] @ (whiten @ w[:-1])
         self.bias = float(w[-1])
@@ -167,6 +174,20 @@ def portions(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield part
 
 
+def texts_with(texts: list[str]) -> np.ndarray:
+    """In how many of the texts each subsequence occurs."""
+    total = np.zeros(ALPHABET ** 3)
+    for part in portions(texts):
+        passages = Passages(part)
+        found = [codes for _, codes in subsequences(passages.symbols)]
+        for first, size in zip(passages.firsts, passages.sizes, strict=True):
+            seen = np.zeros(len(total), bool)
+            for codes in found:
+                seen[codes[first:first + size]] = True
+            total += seen
+    return total
+
+
 def telling_words(toxic: list[str], clean: list[str]) -> list[str]:
     """Words that toxic texts hold too often for chance.
 
@@ -198,17 +219,18 @@ def train(toxic: list[str], clean: list[str], odds: float | None = None, seed: i
     """Train on toxic and clean texts.
 
     Only some passage of a toxic text is toxic, and none of a clean one.  The
-    first positive examples are the words that tell toxic texts from clean
-    ones; from then on each toxic text adds the passage that looks most toxic, so
-    rare insults that resemble others count too.  Negative examples are
-    passages of clean texts, at random and those that look most toxic.
+    first positive example of each toxic text is the passage whose
+    subsequences occur most in toxic and least in clean texts; from then on it
+    is the one that looks most toxic to the machine.  Words that tell toxic
+    texts from clean ones are examples throughout, where there are any.
+    Negative examples are passages of clean texts, at random and those that
+    look most toxic.
     ``odds`` are those of toxic to clean texts where these come from, when they
     are samples of different shares; the probabilities hold for them.  Without
     toxic or clean texts every text gets a low score.
     """
     machine = KernelMachine()
-    telling = telling_words([undisguised(t) for t in toxic], [undisguised(t) for t in clean]) if toxic and clean else []
-    if not telling:
+    if not toxic or not clean:
         return machine
     random = np.random.default_rng(seed)
     others = []
@@ -217,9 +239,12 @@ def train(toxic: list[str], clean: list[str], odds: float | None = None, seed: i
         places = passages.firsts[:, None] + random.random((len(part), 4)) * (passages.sizes - len(GAP))[:, None]
         others.append(passages.at(places.astype(int).ravel()))
     negative = random.permutation(np.concatenate(others))
-    words = Passages([f" {word} " for word in telling])
+    machine.weights = np.log((texts_with(toxic) + 0.5) / (len(toxic) + 1) / (texts_with(clean) + 0.5) * (len(clean) + 1)).astype(np.float32)
+    words = Passages([f" {word} " for word in telling_words([undisguised(t) for t in toxic], [undisguised(t) for t in clean])])
     known = words.at(words.firsts)
-    positive, hard = known, negative[:0]
+    positive = np.concatenate([known, machine.strongest(toxic)[0]])
+    found, margins = machine.strongest(clean)
+    hard = found[np.argsort(-margins)][:len(positive)]
     for _ in range(ROUNDS):
         marks = [known[:LANDMARKS // 4], random.permutation(positive)[:LANDMARKS // 4], hard[:LANDMARKS // 4], negative[:LANDMARKS // 4]]
         passages = np.concatenate([positive, hard, negative])
@@ -227,26 +252,30 @@ def train(toxic: list[str], clean: list[str], odds: float | None = None, seed: i
         found, margins = machine.strongest(clean)
         hard = np.concatenate([found[np.argsort(-margins)][:(margins > -0.7).sum()], hard])
         found, margins = machine.strongest(toxic)
-        positive = np.concatenate([known, found[margins > -0.5]])
+        positive = np.concatenate([known, found[margins > min(-0.5, margins.max() - 0.1)]])
     machine.calibrate([*toxic, *clean], np.r_[np.ones(len(toxic)), np.zeros(len(clean))])
     if odds:
         machine.curve[-1] += np.log(odds * len(clean) / len(toxic))
     return machine
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", toxic_rows: int = TRAIN_TOXIC,
-                 clean_rows: int = TRAIN_CLEAN) -> KernelMachine:
-    """Train on at most so many labelled texts of at most ``TRAIN_CHARS`` characters, chosen by a hash."""
-    usable = labelled.filter(F.col(text_col).isNotNull() & (F.length(text_col) <= TRAIN_CHARS))
-
-    def sample(label: int, rows: int) -> list[str]:
-        return [r[0] for r in usable.filter(F.col(label_col) == label).select(text_col).distinct()
-                .orderBy(F.xxhash64(text_col), text_col).limit(rows).collect()]
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                 toxic_rows: int = TRAIN_TOXIC, clean_rows: int = TRAIN_CLEAN) -> KernelMachine:
+    """Train on at most so many different texts with each label, of at most ``TRAIN_CHARS`` characters, chosen by a hash.
 
-    there = dict(usable.select(F.col(label_col).cast("int").alias("label"), F.xxhash64(text_col).alias("text")).distinct()
-                 .groupBy("label").count().collect())
+    ``labels`` has ``id_col`` and ``label_col`` (0 or 1).  Rows are chosen by
+    the hashes of their texts alone; only the texts chosen leave the executors.
+    """
+    hashed = docs.filter(F.length(text_col) <= TRAIN_CHARS).withColumn("_hash", F.xxhash64(text_col))
+    known = checkpoint(hashed.select(id_col, "_hash").join(labels.select(id_col, F.col(label_col).cast("int").alias("_label")), id_col)
+                       .select("_hash", "_label").distinct())
+    there = dict(known.groupBy("_label").count().collect())
+    chosen = (known.filter("_label = 1").orderBy("_hash").limit(toxic_rows)
+              .unionByName(known.filter("_label = 0").orderBy("_hash").limit(clean_rows)))
+    rows = (hashed.select("_hash", F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_hash")
+            .groupBy("_label", "_hash").agg(F.first("_text").alias("text")).orderBy("_label", "_hash").collect())
     odds = there[1] / there[0] if there.get(0) and there.get(1) else None
-    return train(sample(1, toxic_rows), sample(0, clean_rows), odds)
+    return train([r.text for r in rows if r[0] == 1], [r.text for r in rows if r[0] == 0], odds)
 
 
 def score_toxicity(docs: DataFrame, machine: KernelMachine, text_col: str = "text") -> DataFrame:

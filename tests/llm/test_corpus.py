@@ -256,10 +256,10 @@ def test_disguised_and_rare_toxic_words_are_found():
 def test_probabilities_hold_for_the_true_share_of_toxic_texts(spark):
     # A made-up insult stands in for a real one.
     rows = [(prose(30), 0) for _ in range(600)] + [(f"{prose(15)} gruxop {prose(15)}", 1) for _ in range(100)]
-    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
     drawn = labelled.filter("toxic = 0").orderBy(F.xxhash64("text"), "text").limit(300).union(labelled.filter("toxic = 1"))
     asked = [f"{prose(15)} {word} {prose(15)}" for word in ["gruxop", "gruop", "rux", "amber"]]
-    true, even = (fit_toxicity(table, clean_rows=300).chances(asked) for table in (labelled, drawn))
+    true, even = (fit_toxicity(table.drop("toxic"), table.drop("text"), clean_rows=300).chances(asked) for table in (labelled, drawn))
     assert np.log(even / (1 - even)) - np.log(true / (1 - true)) == pytest.approx(np.log(600 / 300), abs=0.01)
 
 
