@@ -27,24 +27,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a text in a language."""
+    """Drop documents without a text in a language; with no labels to learn languages from, those without a letter."""
     network = fit_languages(documents(spark, sf_dir).filter(~held_out("doc_id")))
-    found = predict_languages(docs.select("*", F.struct("*").alias("_doc")), network)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs.select("text", F.struct("*").alias("_doc")), network)
     return found.filter(F.col("lang_pred") != UNKNOWN).select("_doc.*")
 
 
+def told_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents in ``_doc`` with a number of their own in ``_row``, and what the copy stages compare."""
+    rows = numbered(docs.select(F.struct("*").alias("_doc")))
+    return rows, rows.select("_row", "_doc.doc_id", "_doc.text")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group with equal texts."""
-    rows = numbered(docs)
-    return rows.join(exact_copies(rows, row_col="_row").filter("kept").select("_row"), "_row", "left_semi").drop("_row")
+    rows, texts = told_apart(docs)
+    return rows.join(exact_copies(texts, row_col="_row").filter("kept").select("_row"), "_row", "left_semi").select("_doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group with nearly equal texts: one with the smallest id."""
-    rows = numbered(docs)
-    kept = (near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    rows, texts = told_apart(docs)
+    kept = (near_duplicates(texts, "_row").join(texts.select("_row", "doc_id"), "_row")
             .groupBy("component_id").agg(first_row("doc_id").alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, "_row", "left_semi").select("_doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
