@@ -18,7 +18,7 @@ from ledgerlake.session import checkpoint
 WORDS = 5
 LIKE = 80  # per cent of the union
 SKETCH = 1 << 20
-GROUPS = 64
+GROUPS = 128
 FULL = 255
 FANOUT = 16
 GROUP_WEIGHT = 4_000_000
@@ -186,9 +186,9 @@ class CountTree:
         return (100 + LIKE) * overlap >= LIKE * (least[nodes] + sizes)
 
 
-def group_counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles of a set fall in each of ``GROUPS`` groups."""
-    return np.bincount((shingles & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+def group_counts(shingles: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """How many shingles of a set fall in each of ``groups`` groups, a power of two."""
+    return np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
 
 
 def packed_counts(shingles: np.ndarray) -> bytes:
@@ -215,13 +215,20 @@ class CountPoints:
 
 
 def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pairs of alike sets that join all sets connected by likeness, one pair for each join."""
+    """Pairs of alike sets that join all sets connected by likeness, one pair for each join.
+
+    Counts in more groups, a few shingles in each, tell long sets apart before
+    their shingles are compared.
+    """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
     _, tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     ends = np.r_[0, np.cumsum(sizes)]
     points = np.stack([group_counts(sets[i]) for i in order]).astype(np.int32)
     tree, root = CountTree(points, sizes), np.arange(len(sets))
+    groups = max(GROUPS, 1 << int(np.log2(sizes.mean() / 2 + 1)))
+    fine = np.stack([group_counts(sets[i], groups) for i in order]).astype(np.float32)
+    ones = np.ones(groups, np.float32)
     mark = np.zeros(tokens.max(initial=0) + 1, bool)
     for i in range(len(sets)):
         others = np.flatnonzero(root != root[i])
@@ -230,6 +237,8 @@ def linked(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         else:
             near = tree.search(points[i], sizes[i])
             near = near[root[near] != root[i]]
+        near = near[near > i]
+        near = near[(100 + LIKE) * (np.minimum(fine[near], fine[i]) @ ones) >= LIKE * (sizes[near] + sizes[i])]
         if not len(near):
             continue
         own = tokens[ends[i]:ends[i + 1]]
