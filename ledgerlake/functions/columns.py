@@ -44,3 +44,10 @@ def any_differs(left: list[Column], right: list[Column]) -> Column:
 
 def null_safe_struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
+
+
+def expiry_band(expiry: str | Column, low, cut, high) -> Column:
+    """Which part of the accounts or clients a date puts them in: up to the end of the period, after it, or outside both bounds."""
+    e = F.col(expiry) if isinstance(expiry, str) else expiry
+    return (F.when((e >= F.lit(low)) & (e < F.lit(cut)), "before_cut")
+            .when((e >= F.lit(cut)) & (e <= F.lit(high)), "from_cut").otherwise("default"))

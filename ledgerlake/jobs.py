@@ -342,6 +342,8 @@ def expiry_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     The bounds come from the first file's accepted rows (the file that
     creates the warehouse); the cut is the end of the period.
     """
+    from ledgerlake.functions.columns import expiry_band
+
     wh = _warehouse(spark, data_dir)
     first_file = wh.feed.agg(F.min("source_file").alias("f")).first()["f"]
     cut = wh.period[1]
@@ -351,11 +353,8 @@ def expiry_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for entity, key, col, lo, hi in (("account", "account_num", "valid_to", first["a_lo"], first["a_hi"]),
                                      ("client", "client", "passport_valid_to", first["c_lo"], first["c_hi"])):
-        e = F.col("expiry")
-        band = (F.when((e >= F.lit(lo)) & (e < F.lit(cut)), "before_cut")
-                .when((e >= F.lit(cut)) & (e <= F.lit(hi)), "from_cut").otherwise("default"))
         parts.append(wh.loaded.select(F.lit(entity).alias("entity"), F.col(key).alias("natural_id"),
-                                      F.col(col).alias("expiry")).distinct().withColumn("band", band))
+                                      F.col(col).alias("expiry")).distinct().withColumn("band", expiry_band("expiry", lo, cut, hi)))
     return parts[0].unionByName(parts[1])
 
 
@@ -474,6 +473,19 @@ def rule_precision_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.rule_precision_by_label(hits, tables.read_case_outcomes(spark, data_dir))
 
 
+def create_warehouse(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Create the warehouse tables for the period that the first feed file opens, and describe them as read back."""
+    import uuid
+
+    from ledgerlake.plans.loader import StoredWarehouse
+    from ledgerlake.session import scratch_dir
+
+    feed = _feed(spark, data_dir)
+    warehouse = StoredWarehouse(spark, path or scratch_dir(spark, f"warehouse-{uuid.uuid4().hex}"), quality.feed_period(feed))
+    warehouse.create(feed)
+    return warehouse.describe()
+
+
 def load_feed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file, in load order: rows read, rejected, loaded and skipped."""
     wh = _warehouse(spark, data_dir)
