@@ -17,8 +17,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from ledgerlake.functions.columns import expiry_band, load_time
-from ledgerlake.operators import quality
-from ledgerlake.operators.scd import latest_per_key, scd1_from_history
+from ledgerlake.operators import fraud, quality
+from ledgerlake.operators.scd import latest_per_key
+from ledgerlake.plans.report import store_report
+from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import (
     AMOUNT_TYPE, CLIENT_ATTRS, CLIENT_VERSION_SCHEMA, FACT_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA, TERMINAL_ATTRS,
     TERMINAL_VERSION_SCHEMA,
@@ -145,7 +147,7 @@ class StoredWarehouse:
 
     def _stored(self, name: str) -> DataFrame:
         declared = {**TABLES, **OWN_TABLES}[name]
-        folders = _schema(", ".join(filter(None, [FOLDERS.get(name), "load int"])))
+        folders = _schema(", ".join(filter(None, [FOLDERS.get(name), "load int" if name != "report" else None])))
         return self.spark.read.schema(T.StructType([*declared.fields, *folders.fields])).parquet(f"{self.root}/{name}")
 
     def loads(self) -> list:
@@ -158,6 +160,8 @@ class StoredWarehouse:
 
     def read(self, name: str, loads: list[int] | None = None) -> DataFrame:
         """A table as it stands after the last finished load, or after the last of ``loads``."""
+        if name == "report":
+            return self._stored(name)
         loads = self.finished() if loads is None else loads
         return self._stored(name).where(F.col("load").isin(loads[-1:] if name in SNAPSHOTS else loads)).drop("load")
 
@@ -180,6 +184,7 @@ class StoredWarehouse:
         if not self.finished():
             self._write(terminals, "dim_terminals_hist", 0)
             self._write(clients, "dim_clients_hist", 0)
+            self._store_current([0])
             self._finish(0, None, 0, 0, 0)
 
     def _finish(self, load: int, source_file: str | None, read: int, rejected: int, loaded: int) -> None:
@@ -217,6 +222,7 @@ class StoredWarehouse:
             self._load_facts(new, done, load)
         else:
             together(*(lambda t=table: self._write(self.read(t, done), t, load) for table in VERSION_TABLES))
+        self._store_current([*done, load])
         self._audit(source_file, done, load)
         self._finish(load, source_file, read, rejected, loaded)
         return loaded
@@ -318,9 +324,28 @@ class StoredWarehouse:
             if name not in done:
                 self.load_file(feed.where(F.col("source_file") == name), name, quarantine)
 
-    def store_current(self) -> None:
-        """Store the current-state tables of terminals and clients as of the last load."""
-        load = self.finished()[-1]
-        for name, key, attrs in (("terminals", "terminal_id", TERMINAL_ATTRS), ("clients", "client_id", CLIENT_ATTRS)):
-            history = self.read(f"dim_{name}_hist")
-            self._write(scd1_from_history(history, key, attrs, history.columns[0]), f"dim_{name}", load)
+    def tables(self, day: dt.date | None = None, loads: list[int] | None = None) -> Warehouse:
+        """The stored histories and facts for reports; with ``day`` only the facts of that day and the one before are read."""
+        loads = loads or self.finished()
+        stored = Warehouse(None, None, None, self.period)
+        stored.terminal_history, stored.client_history, stored.account_history = (
+            self.read(name, loads).select(*TABLES[name].fieldNames()) for name in VERSION_TABLES[:3])
+        stored.card_history = self.read("dim_cards_hist", loads).join(self.read("dim_cards_directory", loads), "card_dir_key", "left")
+        facts = self.read("fact_transactions", loads)
+        if day:
+            facts = facts.where(F.col("trans_day").between(F.lit(day - dt.timedelta(days=1)), F.lit(day)))
+        stored.fact_keyed = facts.drop("trans_day").join(stored.card_history.select("card_key", "card_num"), "card_key", "left")
+        return stored
+
+    def _store_current(self, loads: list[int]) -> None:
+        """Store the four current-state tables as of the last of ``loads``."""
+        load, stored = loads[-1], self.tables(loads=loads)
+        together(lambda: self._write(stored.terminal_current(), "dim_terminals", load),
+                 lambda: self._write(stored.client_current(), "dim_clients", load),
+                 lambda: self._write(stored.account_current(), "dim_accounts", load),
+                 lambda: self._write(stored.card_current(), "dim_cards", load))
+
+    def report(self, day: dt.date, report_ts: dt.datetime | None = None) -> DataFrame:
+        """Issue the fraud report of ``day`` over what is loaded, in place of an earlier one, and return it as stored."""
+        found = fraud.fraud_report(self.tables(day), day, report_ts or fraud.default_report_ts(day))
+        return store_report(found, f"{self.root}/report", view_name=None, day=day)

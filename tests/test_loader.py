@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
-from ledgerlake.operators import quality
+from ledgerlake.operators import fraud, quality
 from ledgerlake.plans.loader import TABLES, StoredWarehouse
 from ledgerlake.plans.warehouse import Warehouse
+from ledgerlake.schemas import REPORT_COLUMNS
 from ledgerlake.sources import tables
 
 FILES = 4
@@ -86,6 +87,19 @@ def test_one_day_reads_one_folder(loaded):
                facts.where(F.col("trans_day") == day).select(F.col("_metadata.file_path")).distinct().collect())
 
 
+def test_reports_and_current_tables_of_the_stored_warehouse(loaded):
+    warehouse, replay, _, _ = loaded
+    day = fraud.resolve_day(replay.loaded, None)
+    for _ in range(2):
+        report = warehouse.report(day)
+    assert rows(report, REPORT_COLUMNS) == rows(fraud.fraud_report(replay, day, fraud.default_report_ts(day)), REPORT_COLUMNS)
+    assert warehouse.read("report").count() == report.count() > 0
+    for table, current in (("dim_terminals", replay.terminal_current()), ("dim_clients", replay.client_current()),
+                           ("dim_accounts", replay.account_current()), ("dim_cards", replay.card_current())):
+        columns = TABLES[table].fieldNames()
+        assert rows(warehouse.read(table), columns) == rows(current, columns)
+
+
 def test_a_repeated_file_adds_nothing_and_bad_rows_stop_a_load(loaded):
     warehouse, _, feed, names = loaded
     before = {name: warehouse.read(name).count() for name in TABLES if not name.startswith("meta_")}
