@@ -16,6 +16,7 @@ from ledgerlake.session import checkpoint
 FEW = 16
 MANY = 4096
 ROWS_AT_ONCE = 50_000
+ORDER = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
 
 class Points(Protocol):
@@ -45,15 +46,44 @@ def joining(points: Points, count: int) -> Iterator[tuple[int, int]]:
             root[np.isin(root, others[fresh])] = root[row]
 
 
+def forest(pairs: np.ndarray) -> np.ndarray:
+    """As few of the pairs as still connect all ids in them.
+
+    Pairs are taken in an order that depends on their ids alone, so searches
+    of other buckets choose mostly the same ones.
+    """
+    pairs = np.unique(np.sort(pairs, axis=1), axis=0)
+    pairs = pairs[np.argsort((pairs.astype(np.uint64) * ORDER).sum(axis=1), kind="stable")]
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    ends, root, count = ends.reshape(-1, 2), np.arange(len(nodes)), len(pairs)
+    kept, left = np.zeros(count, bool), np.arange(count)
+    while len(left):
+        first = np.full(len(nodes), count)
+        for side in root[ends[left]].T:
+            np.minimum.at(first, side, left)
+        trees = np.flatnonzero(first < count)
+        kept[first[trees]] = True
+        up = np.arange(len(nodes))
+        up[trees] = root[ends[first[trees]]].sum(axis=1) - trees
+        mutual = trees[(up[up[trees]] == trees) & (trees < up[trees])]
+        up[mutual] = mutual
+        while (up != up[up]).any():
+            up = up[up]
+        root = up[root]
+        left = left[root[ends[left, 0]] != root[ends[left, 1]]]
+    return pairs[kept]
+
+
 def search_buckets(kind: type[Points]):
     """Search each bucket for pairs that may be alike; rows come sorted by bucket."""
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        close = np.zeros((0, 2), np.int64)
         for table in whole_groups(batches, "_bucket", ROWS_AT_ONCE):
             ids, buckets = table["_id"].to_numpy(), table["_bucket"].to_numpy()
             rows = np.frombuffer(b"".join(table["_point"].to_pylist()), np.uint8).reshape(len(ids), -1)
             edges = np.r_[0, np.flatnonzero(np.diff(buckets)) + 1, len(ids)]
             sizes = np.diff(edges)
-            points, pairs = kind(rows), [np.zeros((0, 2), np.int64)]
+            points, pairs = kind(rows), [close]
             few = np.repeat(sizes <= FEW, sizes)
             for step in range(1, min(FEW, sizes.max())):
                 at = np.flatnonzero((buckets[step:] == buckets[:-step]) & few[step:])
@@ -62,8 +92,8 @@ def search_buckets(kind: type[Points]):
             for first, size in zip(edges[:-1][sizes > FEW].tolist(), sizes[sizes > FEW].tolist(), strict=True):
                 found = list(joining(kind(rows[first:first + size]), size))
                 pairs.append(ids[np.array(found, np.int64).reshape(-1, 2) + first])
-            found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            close = forest(np.concatenate(pairs))
+        yield pa.RecordBatch.from_arrays([pa.array(close[:, 0]), pa.array(close[:, 1])], ["a", "b"])
 
     return searched
 
@@ -80,4 +110,4 @@ def close_pairs(texts: DataFrame, kind: type[Points]) -> DataFrame:
     meeting = checkpoint(named.join(shared, "_bucket"))
     searched = (meeting.filter(F.col("_texts") <= MANY).select("_bucket", "_id").join(texts.select("_id", "_point"), "_id")
                 .repartition("_bucket").sortWithinPartitions("_bucket").mapInArrow(search_buckets(kind), "a long, b long"))
-    return searched.unionByName(meeting.filter(F.col("_texts") > MANY).select(F.col("_first").alias("a"), F.col("_id").alias("b")))
+    return searched.unionByName(meeting.filter(F.col("_texts") > MANY).select(F.col("_first").alias("a"), F.col("_id").alias("b"))).distinct()

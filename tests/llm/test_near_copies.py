@@ -80,3 +80,21 @@ def test_counts_never_rule_out_a_likeness():
         whole = draw.integers(0, 1 << 63, size + size // 4, np.uint64)
         points = CountPoints(np.stack([np.frombuffer(packed_counts(s), np.uint8) for s in (whole, whole[size // 4:])]))
         assert points.alike(np.array([0]), np.array([1])).all() and points.near(1).tolist() == [1, 0]
+
+
+def test_a_forest_connects_what_its_pairs_do():
+    draw = np.random.default_rng(5)
+
+    def parts(pairs):
+        of = {}
+        for a, b in pairs.tolist():
+            both = of.get(a, {a}) | of.get(b, {b})
+            of.update(dict.fromkeys(both, both))
+        return {frozenset(part) for part in of.values()}
+
+    for count in (0, 1, 5, 40, 300):
+        pairs = draw.integers(0, 100, (count, 2))
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]] * 1_000_003
+        kept = meetings.forest(pairs)
+        assert parts(kept) == parts(pairs)
+        assert len(kept) == sum(len(part) - 1 for part in parts(pairs))
