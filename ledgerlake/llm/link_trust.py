@@ -11,6 +11,7 @@ from ledgerlake.llm.spread import join_spread
 from ledgerlake.session import checkpoint
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+NOISE = 0.001  # differences of scores below this come from rounding and from where the rounds end
 HREF = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -53,13 +54,14 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
                  tolerance: float = 1e-4) -> DataFrame:
     """Trust and distrust of every host in ``seeds`` (``host``, ``trusted``, ``blocked``: seed weights from 0 to 1).
 
-    Trust is a personalised PageRank that starts at trusted hosts and follows
-    links; 1 is a full seed without other support.  Distrust is the chance
-    that a walk along a host's own links, which goes on with ``damping`` at
-    each host, comes to a blocked one.  A host is thus judged by where its
-    links lead, however many others link to the same blocked host.  The rounds
-    end when no host changes by more than ``tolerance``; ``damping``, below 1,
-    shrinks what moves in each.
+    A personalised PageRank starts at trusted hosts and follows links, and
+    another starts at all hosts alike.  Trust is the share of the first in what
+    a host's incoming links bring it, times ``damping``; a full seed has 1.
+    Distrust is the chance that a walk along a host's own links, which goes on
+    with ``damping`` at each host, comes to a blocked one.  Both lie between 0
+    and 1, however many hosts link to this one or to the same blocked host.
+    The rounds end when no host changes by more than ``tolerance``;
+    ``damping``, below 1, shrinks what moves in each.
     """
     total = edges.groupBy("src").agg(F.sum("links").alias("total"))
     shares = edges.join(total, "src").withColumn("share", F.col("links") / F.col("total"))
@@ -68,10 +70,11 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
         return shares.select(F.col(source).alias("host"), F.col(target).alias("to"), F.lit(kind).alias("kind"), "share")
 
     scores = checkpoint(seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), F.col("trusted"), F.lit("distrust"), F.col("blocked"))).alias("kind", "seed"))
+        F.lit("trust"), F.col("trusted"), F.lit("rank"), F.lit(1.0), F.lit("distrust"), F.col("blocked"))).alias("kind", "seed"))
         .withColumn("score", F.col("seed")))
-    flows = checkpoint(along("src", "dst", "trust").unionByName(along("dst", "src", "distrust")))
-    takes = F.when(F.col("kind") == "trust", 1.0).otherwise(1 - F.col("seed"))
+    flows = checkpoint(along("src", "dst", "trust").unionByName(along("src", "dst", "rank"))
+                       .unionByName(along("dst", "src", "distrust")))
+    takes = F.when(F.col("kind") == "distrust", 1 - F.col("seed")).otherwise(1.0)
     if not flows.isEmpty():
         while True:
             given = (scores.filter("score > 0").join(flows, ["host", "kind"])
@@ -84,9 +87,14 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85,
             scores = after.drop("before")
             if moved is None or moved <= tolerance:
                 break
-    return scores.groupBy("host").agg(
-        F.max(F.when(F.col("kind") == "trust", F.col("score"))).alias("trust"),
-        F.max(F.when(F.col("kind") == "distrust", F.col("score"))).alias("distrust"))
+
+    def of(kind: str, value: Column) -> Column:
+        return F.max(F.when(F.col("kind") == kind, value))
+
+    seed, score = F.col("seed"), F.col("score")
+    brought = F.coalesce(F.try_divide(of("trust", score - seed), of("rank", score - seed)), F.lit(0.0))
+    own = of("trust", seed)
+    return scores.groupBy("host").agg((own + (1 - own) * damping * brought).alias("trust"), of("distrust", score).alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url",
@@ -98,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     longest decides.  The share of a host's pages that rules allow or block
     makes it a seed of trust or distrust (:func:`spread_trust`).  A page that
     no rule fits is blocked when its host's distrust is over ``threshold``
-    and over its trust, and allowed otherwise.
+    and not below its trust, and allowed otherwise.
 
     A null url, or one without ``://``, has an empty host and path, fits no
     rule and is allowed.  Null html has no links.  Repeated rows each give a
@@ -120,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     scores = checkpoint(spread_trust(ruled.groupBy("host").agg(
         share("allow").alias("trusted"), share("block").alias("blocked")), edges))
     judged = join_spread(rows.withColumn("_row", F.struct(id_col, "path")), scores, ["host"], "_row")
-    by_graph = F.when((F.col("distrust") > threshold) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
+    by_graph = F.when((F.col("distrust") > threshold) & (F.col("distrust") > F.col("trust") - NOISE), "block").otherwise("allow")
     return judged.select(id_col, "host", "path", "rule",
                          F.coalesce(verdict_of(F.col("rule"), rules), by_graph).alias("verdict"),
                          F.coalesce("trust", F.lit(0.0)).alias("trust"),

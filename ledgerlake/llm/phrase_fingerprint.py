@@ -8,13 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIGNATURE = 128
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2^64
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-RANGE_ROWS = 2048
+RANGES_PER_PARTITION = 4
 
 
 def grow(phrases: dict[str, None], rest: str, text: str) -> str:
@@ -81,21 +81,27 @@ def fingerprint(text: str | None) -> str:
     return as_text(Hasher().signature(text or "", np.fromiter(map(len, phrases), np.int64, len(phrases))))
 
 
+def limits_below(value: Column, limits: Column, most: int) -> Column:
+    """How many of the ascending ``limits``, at most ``most``, are below a value, by halving; 0 for null."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(1, most.bit_length())))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(limits, at + step - 1) < value, at + step).otherwise(at))
+
+
 def in_ranges(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Sort rows by descending id within ranges of ids, each range followed by a copy of the row that comes next.
 
     The columns are ``_range``, ``_copy``, the id and the text.  After the
-    row with the smallest id comes a copy of the one with the largest.  The
-    range limits and one row per range are all that the driver or a broadcast
+    row with the smallest id comes a copy of the one with the largest.  There
+    are a few ranges for each shuffle partition, however many rows there are;
+    their limits and one row per range are all that the driver or a broadcast
     holds.
     """
     spark = docs.sparkSession
-    count = docs.count()
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, count // RANGE_ROWS)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION
     cuts = docs.agg(F.percentile_approx(id_col, [i / ranges for i in range(1, ranges)], 20 * ranges)).first()[0] or []
     limits = F.array(*map(F.lit, sorted(set(cuts)))) if cuts else F.array().cast("array<long>")
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    placed = rows.withColumn("_range", F.coalesce(F.size(F.filter(limits, lambda cut: cut < F.col("_id"))), F.lit(0)))
+    placed = rows.withColumn("_range", limits_below(F.col("_id"), limits, len(cuts)))
     tops = [(r["_range"], r["top"]) for r in placed.groupBy("_range").agg(F.max("_id").alias("top")).collect()
             if r["top"] is not None]
     tops.sort()

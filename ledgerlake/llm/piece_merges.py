@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -16,6 +18,8 @@ SPACE = "▁"
 WORDS_KEPT = 1_000_000
 CHARS_AT_ONCE = 2_000_000
 WORDS_AT_ONCE = 4_000
+LONG_WORD = 256
+POSITION_BITS = 32
 NONE = -1
 
 
@@ -24,9 +28,10 @@ class PieceMerger:
 
     Encoding starts from single characters.  The agenda holds every pair of
     neighbouring symbols that together are a piece; the pair with the best
-    score, the leftmost of equals, is merged until no pair is left.  Words
-    are worked on side by side, one merge of each at a time.  Characters
-    without a piece become their UTF-8 bytes.
+    score, the leftmost of equals, is merged until no pair is left.  Short
+    words are worked on side by side, one merge of each at a time; a long one
+    has a heap as its agenda.  Characters without a piece become their UTF-8
+    bytes.
 
     Holds for models that neither normalise nor drop white space, have byte
     pieces, and no piece with a space after another character; others are
@@ -67,9 +72,9 @@ class PieceMerger:
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ids[at], NONE)
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as little-endian 32-bit integers; words of like length share a table."""
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        out: list[bytes] = [b""] * len(words)
+        """The ids of each word as little-endian 32-bit integers; short words of like length share a table."""
+        order = sorted((i for i in range(len(words)) if len(words[i]) <= LONG_WORD), key=lambda i: len(words[i]))
+        out = [b"" if len(word) <= LONG_WORD else self.merge_long(word) for word in words]
         at = 0
         while at < len(order):
             rows = max(1, min(WORDS_AT_ONCE, WORDS_AT_ONCE * 16 // max(1, len(words[order[min(at + 1000, len(order) - 1)]]))))
@@ -125,6 +130,53 @@ class PieceMerger:
         data, ends = ids.astype("<i4").tobytes(), np.r_[0, np.cumsum(counts)] * 4
         return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
 
+    @cached_property
+    def ranks(self) -> list[int]:
+        """The place of each piece by descending score; pieces of equal score share one."""
+        return np.unique(-self.scores[:-1], return_inverse=True)[1].tolist()
+
+    @cached_property
+    def piece_of_pair(self) -> dict[int, int]:
+        return dict(zip(self.pair_keys.tolist(), self.pair_ids.tolist(), strict=True))
+
+    def merge_long(self, word: str) -> bytes:
+        """The ids of one word, in time that grows little faster than its length.
+
+        Each symbol knows its neighbours and the piece that it makes with the
+        next one.  Agenda entries hold that piece's rank and the symbol's
+        position; one whose symbol has since got another rank is out of date.
+        """
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")
+        flat = self.of_char[codes]
+        symbols, makes = flat.tolist(), [*self.merged(flat[:-1], flat[1:]).tolist(), NONE]
+        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+        ranks, size = self.ranks, len(self.pieces)
+        agenda = [ranks[piece] << POSITION_BITS | at for at, piece in enumerate(makes) if piece != NONE]
+        heapq.heapify(agenda)
+
+        def pair_up(at: int) -> None:
+            left, right = symbols[at], symbols[after[at]] if after[at] < len(word) else NONE
+            makes[at] = piece = NONE if left < 0 or right < 0 else self.piece_of_pair.get(left * size + right, NONE)
+            if piece != NONE:
+                heapq.heappush(agenda, ranks[piece] << POSITION_BITS | at)
+
+        while agenda:
+            rank, at = divmod(heapq.heappop(agenda), 1 << POSITION_BITS)
+            if makes[at] == NONE or ranks[makes[at]] != rank:
+                continue
+            gone = after[at]
+            symbols[at], makes[gone], after[at] = makes[at], NONE, after[gone]
+            if after[at] < len(word):
+                before[after[at]] = at
+            pair_up(at)
+            if before[at] >= 0:
+                pair_up(before[at])
+        ids, at = [], 0
+        while at < len(word):
+            ids.extend((symbols[at],) if symbols[at] >= 0 else self.bytes[list(chr(codes[at]).encode("utf-8", "replace"))])
+            at = after[at]
+        return np.array(ids, "<i4").tobytes()
+
     @staticmethod
     def words(text: str) -> list[str]:
         """Cut before each run of spaces and each line feed; spaces are written as in the pieces."""

@@ -20,7 +20,7 @@ from ledgerlake.llm.exact_copies import exact_copies
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.legacy_archive import read_arc, read_warc, write_warc
 from ledgerlake.llm.link_trust import judge_urls, spread_trust
-from ledgerlake.llm.phrase_fingerprint import fingerprint, fingerprint_edits
+from ledgerlake.llm.phrase_fingerprint import SIGNATURE, fingerprint, fingerprint_edits, limits_below
 from ledgerlake.llm.piece_merges import PieceMerger, encode_and_decode
 from ledgerlake.llm.string_kernel import fit_toxicity, score_toxicity, train
 from ledgerlake.llm.token_files import round_trip
@@ -99,6 +99,34 @@ def test_fingerprints_of_edited_texts(docs, empty, texts):
     assert fingerprint_edits(empty).count() == 0
 
 
+def phrases_of(text: str) -> set[str]:
+    """The shortest strings not met before, one after another."""
+    found: set[str] = set()
+    start = 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in found:
+            found.add(text[start:end])
+            start = end
+    return found
+
+
+def test_likeness_estimates_the_share_of_common_phrases(docs, texts):
+    order = sorted(texts, reverse=True)
+    rows = {r.doc_id: r for r in fingerprint_edits(docs).collect()}
+    for i, after in zip(order, [*order[1:], order[0]], strict=True):
+        own, following = phrases_of(texts[i] or ""), phrases_of(texts[after] or "")
+        exact = len(own & following) / len(own | following) if own | following else 1.0
+        assert rows[i].near_next == pytest.approx(exact, abs=0.2 if len(own | following) > SIGNATURE else 1e-9)
+
+
+def test_places_between_limits(spark):
+    values = [None, *range(-1, 12)]
+    for limits in ([], [3], [0, 1, 5], list(range(0, 10, 2)), list(range(8))):
+        column = F.array(*map(F.lit, limits)).cast("array<long>")
+        rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", limits_below(F.col("v"), column, len(limits)).alias("n"))
+        assert {r.v: r.n for r in rows.collect()} == {v: 0 if v is None else sum(limit < v for limit in limits) for v in values}
+
+
 def test_packed_pieces_cover_all_ids(docs, empty, texts):
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     library.encode_special_tokens = True
@@ -142,6 +170,9 @@ def test_pieces_equal_the_library(docs, empty, texts):
     for text, ids in zip(odd, merger.encode(odd), strict=True):
         assert ids.tolist() == merger.library.encode(text)
         assert merger.decode(ids.tolist()).decode() == merger.library.decode(ids.tolist())
+    for letters in ("a", "ab", "abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/", "eé漢😀\u0378x", " "):
+        word = "".join(DRAW.choice(letters) for _ in range(20_000))
+        assert next(merger.encode([word])).tolist() == merger.library.encode(word)
     assert encode_and_decode(docs, tokenizer("piece_bpe_32k.model")).count() == len(texts)
     assert encode_and_decode(empty, tokenizer("piece_bpe_32k.model")).count() == 0
 
@@ -215,7 +246,22 @@ def test_trust_in_a_link_cycle_settles(spark):
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("b", 0.0, 0.0)], "host string, trusted double, blocked double")
     edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "src string, dst string, links long")
     trust = {r.host: r.trust for r in spread_trust(seeds, edges, tolerance=0.01).collect()}
-    assert trust == pytest.approx({"a": 1 / (1 - 0.85 ** 2), "b": 0.85 / (1 - 0.85 ** 2)}, abs=0.04)
+    from_a, from_all = 0.85 / (1 - 0.85 ** 2), 0.85 / 0.15  # what the link from a to b brings
+    assert trust == pytest.approx({"a": 1, "b": 0.85 * from_a / from_all}, abs=0.04)
+
+
+@pytest.mark.parametrize("linking", [1, 100])
+def test_trusted_links_do_not_outweigh_a_host_that_links_to_blocked_ones(spark, linking):
+    pages = [(0, "http://doubtful.example/", '<a href="http://bad.example/">')]
+    pages += [(i, f"http://n{i}.good.example/", '<a href="http://doubtful.example/">') for i in range(1, linking + 1)]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                       {"bad.example/": "block", "good.example/": "allow"}).filter("page_id = 0").first()
+    assert found.verdict == "block"
+    assert (found.trust, found.distrust) == pytest.approx((0.85, 0.85), abs=0.001)
+
+
+def test_urls_of_an_empty_table(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), {"bad.example/": "block"}).count() == 0
 
 
 def test_each_row_is_judged_by_its_own_text_when_ids_repeat_or_are_null(spark, tmp_path):
