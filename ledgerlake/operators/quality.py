@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerlake.functions.columns import file_day
 from ledgerlake.schemas import (
@@ -277,6 +277,33 @@ def column_statistics(df: DataFrame, columns: list[str] | None = None) -> DataFr
                     "min_value", "max_value"))
 
 
+def partial_statistics(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Statistics of some rows, one line per column, that :func:`merged_statistics` adds to those of others.
+
+    Distinct values are kept as a sketch of a few kilobytes, so one pass over
+    the rows does, and later rows never need the earlier ones.
+    """
+    def of(column: str) -> Column:
+        value = F.col(column)
+        return F.struct(F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("nulls"),
+                        F.hll_sketch_agg(value.cast("string")).alias("distinct_sketch"),
+                        F.min(value).cast("string").alias("min_value"), F.max(value).cast("string").alias("max_value"),
+                        F.lit(isinstance(df.schema[column].dataType, T.NumericType)).alias("is_number"))
+
+    return df.agg(F.array(*map(of, columns)).alias("_columns")).select(F.inline("_columns"))
+
+
+def merged_statistics(parts: DataFrame) -> DataFrame:
+    """What :func:`column_statistics` says of all rows, from the statistics of parts; distinct values are estimated."""
+    def ordered(value: str) -> Column:
+        return F.when(F.col(value).isNotNull(), F.struct(F.when(F.col("is_number"), F.col(value).cast(SUM_TYPE)), value))
+
+    return (parts.groupBy("column_name")
+            .agg(F.sum("rows").alias("rows"), F.sum("nulls").alias("nulls"),
+                 F.hll_sketch_estimate(F.hll_union_agg("distinct_sketch")).alias("distinct_values"),
+                 F.min(ordered("min_value"))["min_value"].alias("min_value"), F.max(ordered("max_value"))["max_value"].alias("max_value")))
+
+
 def distribution_skew(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per key column: rows, distinct values, the most frequent value and its share.
 

@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
-from ledgerlake.functions.columns import expiry_band, load_time
+from ledgerlake.functions.columns import expiry_band, file_day, load_time
 from ledgerlake.operators import fraud, quality
 from ledgerlake.operators.scd import latest_per_key
 from ledgerlake.plans.report import store_report
@@ -70,11 +70,14 @@ TABLES = {
     "meta_terminals": _AUDIT, "meta_cards": _AUDIT, "meta_accounts": _AUDIT, "meta_clients": _AUDIT,
 }
 
-# Tables that loads need besides: the ids loaded so far, rejected rows with their rules,
-# the dates that divide a table, the loads begun, and those finished.
+# Tables that loads need besides: the ids loaded so far, rejected rows with their rules, statistics
+# of each file's columns, the dates that divide a table, the loads begun, and those finished.
 OWN_TABLES = {
     "loaded_ids": _schema("trans_id string"),
     "quarantine": T.StructType([*STAGED_SCHEMA.fields, T.StructField("rules", T.ArrayType(T.StringType()))]),
+    "file_statistics": T.StructType([
+        *_schema("column_name string, rows bigint, nulls bigint").fields, T.StructField("distinct_sketch", T.BinaryType()),
+        *_schema("min_value string, max_value string").fields, T.StructField("is_number", T.BooleanType())]),
     "ranges": _schema("table_name string, range_column string, range_start date, range_end date"),
     "attempts": _schema("source_file string"),
     "loads": _schema("source_file string, load_ts timestamp_ntz, rows_read bigint, rows_rejected bigint, facts_loaded bigint"),
@@ -86,7 +89,8 @@ FOLDERS = {"fact_transactions": "trans_day date", "fact_transactions_for_scd1":
 EXPIRES = {"dim_accounts_hist": "valid_to", "dim_accounts": "valid_to", "dim_clients_hist": "passport_valid_to",
            "dim_clients": "passport_valid_to"}
 FOLDERS |= dict.fromkeys(EXPIRES, "expiry_band string")
-SNAPSHOTS = {*VERSION_TABLES, "dim_terminals", "dim_cards", "dim_accounts", "dim_clients"}
+SNAPSHOTS = {*VERSION_TABLES, "dim_terminals", "dim_cards", "dim_accounts", "dim_clients", "meta_table"}
+PROFILED = [name for name in TABLES if name.startswith(("fact_", "dim_"))]
 
 
 def current_keys(versions: DataFrame, key: str, version_key: str) -> DataFrame:
@@ -185,6 +189,7 @@ class StoredWarehouse:
             self._write(terminals, "dim_terminals_hist", 0)
             self._write(clients, "dim_clients_hist", 0)
             self._store_current([0])
+            self._profile([], 0)
             self._finish(0, None, 0, 0, 0)
 
     def _finish(self, load: int, source_file: str | None, read: int, rejected: int, loaded: int) -> None:
@@ -223,7 +228,8 @@ class StoredWarehouse:
         else:
             together(*(lambda t=table: self._write(self.read(t, done), t, load) for table in VERSION_TABLES))
         self._store_current([*done, load])
-        self._audit(source_file, done, load)
+        together(lambda: self._audit(source_file, done, load), lambda: self._profile(done, load),
+                 lambda: self._write(quality.partial_statistics(flagged, STAGED_COLUMNS), "file_statistics", load))
         self._finish(load, source_file, read, rejected, loaded)
         return loaded
 
@@ -316,6 +322,42 @@ class StoredWarehouse:
                             .withColumn("dt_update", load_time(F.lit(source_file))).coalesce(1))
         together(*(lambda d=dimension: self._write(counts.where(F.col("dimension") == d), f"meta_{d}", load) for dimension in DIMENSIONS))
 
+    def _profile(self, done: list[int], load: int) -> None:
+        """Bring the profile up to date: rows, bytes and last write of each table.
+
+        Only what this load has written is measured.  It replaces the last
+        snapshot of a table, or adds to what is there.
+        """
+        files, about = None, []
+        for number, name in enumerate(PROFILED, 1):
+            file = F.col("_metadata")
+            written = self._stored(name).where(F.col("load") == load).select(
+                F.lit(name).alias("table_name"), file.file_path.alias("path"), file.file_size.alias("size"),
+                file.file_modification_time.cast("timestamp_ntz").alias("at"))
+            files = files.unionByName(written) if files else written
+            folder = FOLDERS.get(name, "load").split()[0]
+            about.append((number, self.root, name, folder, "overwrite" if name in SNAPSHOTS else "append", "TABLE"))
+        now = (files.groupBy("table_name", "path").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("size"), F.max("at").alias("at"))
+               .groupBy("table_name").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("at").alias("at")))
+        before = self.read("meta_table", done).select(
+            "table_name", F.col("count_rows").alias("n_before"), F.col("size_t").alias("size_before"), F.col("date_last_operation").alias("at_before"))
+        kept = F.when(F.col("operation") == "append", 1).otherwise(0)
+
+        def total(new: str, old: str) -> Column:
+            return F.coalesce(new, F.lit(0)) + kept * F.coalesce(old, F.lit(0))
+
+        profile = (self.spark.createDataFrame(about, "table_id bigint, schemaname string, table_name string, part_distribution string, "
+                                                     "operation string, type_operation string")
+                   .join(now, "table_name", "left").join(before, "table_name", "left")
+                   .withColumns({"usename": F.current_user(), "last_vacuum": F.lit(None).cast("timestamp_ntz"),
+                                 "size_t": total("size", "size_before"), "count_rows": total("n", "n_before"),
+                                 "date_last_operation": F.coalesce("at", "at_before")}))
+        self._write(profile.coalesce(1), "meta_table", load)
+
+    def statistics(self) -> DataFrame:
+        """Per column of the loaded files: rows, nulls, distinct values (estimated), smallest and largest value."""
+        return quality.merged_statistics(self.read("file_statistics"))
+
     # ---- many loads -----------------------------------------------------------------
     def load_feed(self, feed: DataFrame, quarantine: bool = False) -> None:
         """Load every file of ``feed`` that was not loaded yet, in ascending name order."""
@@ -349,3 +391,51 @@ class StoredWarehouse:
         """Issue the fraud report of ``day`` over what is loaded, in place of an earlier one, and return it as stored."""
         found = fraud.fraud_report(self.tables(day), day, report_ts or fraud.default_report_ts(day))
         return store_report(found, f"{self.root}/report", view_name=None, day=day)
+
+
+class MonthlyWarehouses:
+    """Stored warehouses that follow each other in the folder ``root``, one for each calendar month.
+
+    A file whose latest transaction falls on the first day of a month opens
+    that month with empty tables.  Earlier months stay as they are and can be
+    read; loads go to the latest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        spark.createDataFrame([], "opened_by string, month date").write.mode("ignore").parquet(f"{root}/months")
+
+    def months(self) -> list[dt.date]:
+        """The first days of the months opened so far, in order."""
+        return sorted(r.month for r in self.spark.read.schema("opened_by string, month date").parquet(f"{self.root}/months").collect())
+
+    def warehouse(self, month: dt.date | None = None) -> StoredWarehouse:
+        """The warehouse of a month that has been opened, or of the latest."""
+        start = month or self.months()[-1]
+        return StoredWarehouse(self.spark, f"{self.root}/{start:%Y-%m}", (start, (start + dt.timedelta(days=31)).replace(day=1)))
+
+    def _open(self, month: dt.date, rows: DataFrame, source_file: str) -> None:
+        """Create a month's tables; the row that makes it the current one comes last, so a stop before it changes nothing."""
+        none = (self.spark.createDataFrame([], schema) for schema in (TERMINAL_VERSION_SCHEMA, CLIENT_VERSION_SCHEMA))
+        self.warehouse(month).start(rows, *none)
+        (self.spark.createDataFrame([(source_file, month)], "opened_by string, month date").coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{self.root}/months"))
+
+    def load_feed(self, feed: DataFrame, quarantine: bool = False) -> None:
+        """Load every file that no month has loaded yet, in ascending name order.
+
+        Rows dated after the day in their file's name open no month: they are
+        errors, or belong to a later file.
+        """
+        months = self.months()
+        done = {r.source_file for month in months for r in self.warehouse(month).loads()}
+        in_time = F.when(F.to_date("trans_date") <= file_day("source_file"), F.col("trans_date"))
+        latest = feed.groupBy("source_file").agg(F.to_date(F.max(in_time)).alias("day"), file_day("source_file").alias("named"))
+        for name, day, named in sorted(latest.collect()):
+            if name in done:
+                continue
+            rows = feed.where(F.col("source_file") == name)
+            if not months or (day and day.day == 1 and day > months[-1]):
+                months.append((day or named).replace(day=1))
+                self._open(months[-1], rows, name)
+            self.warehouse(months[-1]).load_file(rows, name, quarantine)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
 from ledgerlake.operators import fraud, quality
-from ledgerlake.plans.loader import TABLES, StoredWarehouse
+from ledgerlake.plans.loader import PROFILED, TABLES, MonthlyWarehouses, StoredWarehouse
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.schemas import REPORT_COLUMNS
+from ledgerlake.schemas import REPORT_COLUMNS, STAGED_COLUMNS
 from ledgerlake.sources import tables
 
+from .helpers import feed_df, feed_row
+
 FILES = 4
 
 
@@ -79,6 +83,34 @@ def test_loaded_tables_equal_the_replay(loaded):
     assert warehouse.read("quarantine").count() == sum(r.rows_rejected for r in warehouse.loads())
 
 
+def test_profile_and_statistics_follow_each_load(loaded):
+    warehouse, _, feed, _ = loaded
+    profile = {r.table_name: r for r in warehouse.read("meta_table").collect()}
+    assert {name: r.count_rows for name, r in profile.items()} == {name: warehouse.read(name).count() for name in PROFILED}
+    assert all(r.size_t > 0 and r.date_last_operation for r in profile.values())
+    found = {r.column_name: r for r in warehouse.statistics().collect()}
+    for exact in quality.column_statistics(feed, STAGED_COLUMNS).collect():
+        got = found.pop(exact.column_name)
+        assert (got.rows, got.nulls, got.min_value, got.max_value) == (exact.rows, exact.nulls, exact.min_value, exact.max_value)
+        assert got.distinct_values == pytest.approx(exact.distinct_values, rel=0.05)
+    assert not found
+
+
+def test_the_first_of_a_month_opens_new_tables(spark, tmp_path):
+    march, april = dt.date(2025, 3, 1), dt.date(2025, 4, 1)
+    files = [feed_df(spark, [feed_row("1", dt.datetime(2025, 3, 31, 9), source_file="txn_20250331.csv"),
+                             feed_row("2", dt.datetime(2031, 1, 1, 9), source_file="txn_20250331.csv")]),  # a wrong date opens nothing
+             feed_df(spark, [feed_row("3", dt.datetime(2025, 4, 1, 9), source_file="txn_20250401.csv")])]
+    for feed in (files[0], files[0].unionByName(files[1])):
+        months = MonthlyWarehouses(spark, str(tmp_path / "months"))
+        months.load_feed(feed, quarantine=True)
+    assert months.months() == [march, april]
+    assert [[r.trans_id for r in months.warehouse(month).read("fact_transactions").collect()] for month in (march, april, None)] == \
+        [["1"], ["3"], ["3"]]
+    assert months.warehouse(march).read("quarantine").first().rules == ["date_in_period"]
+    assert [r.source_file for r in months.warehouse(april).loads()] == [None, "txn_20250401.csv"]
+
+
 def test_one_day_reads_one_folder(loaded):
     warehouse, _, _, _ = loaded
     facts = warehouse.read("fact_transactions")
