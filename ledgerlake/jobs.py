@@ -512,6 +512,15 @@ def investigation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_num", "hits", "fraud_types", "first_hit", "last_hit", "amount", "passport", "fio", "phone")
 
 
+def case_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for every investigation case on one row."""
+    from ledgerlake.operators import cases
+
+    wh = _warehouse(spark, data_dir)
+    hits = fraud.fraud_report_all_days(wh, lambda d: F.to_timestamp_ntz(F.date_add(d, 1)))
+    return cases.case_dossiers(tables.read_case_outcomes(spark, data_dir), hits, wh.loaded, card_holder_lookup(spark, data_dir))
+
+
 # ---- later changes to what was loaded or reported ------------------------------------
 def fraud_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits that each day's report gained or lost after it was first issued."""
@@ -564,6 +573,34 @@ def monthly_period_load(spark: SparkSession, data_dir: str, path: str | None = N
     return quality.period_summary(stored)
 
 
+def quarantine_reload(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Transactions that load once spelling and phone format of rejected rows are repaired.
+
+    They are stored by day in ``facts`` below ``path``, a new folder, and
+    rows that still break a rule in ``quarantine`` with their rules.
+    """
+    import uuid
+
+    from ledgerlake.plans.storage import store_by_day
+    from ledgerlake.session import checkpoint, scratch_dir
+
+    feed = _feed(spark, data_dir)
+    period = quality.feed_period(feed)
+    path = path or scratch_dir(spark, f"reload-{uuid.uuid4().hex}")
+    repaired = checkpoint(quality.flag_violations(quality.repair_wording(feed), *period))
+    quality.split_valid(repaired)[1].write.parquet(f"{path}/quarantine")
+    loaded = quality.new_transactions(feed, *period).select("trans_id")
+    more = quality.first_file_rows(quality.accepted_rows(repaired)).join(loaded, "trans_id", "left_anti")
+    return store_by_day(more.select(*STAGED_COLUMNS), f"{path}/facts").select(*STAGED_COLUMNS)
+
+
+def withdraw_feed_file(spark: SparkSession, data_dir: str, source_file: str = "txn_20250314.csv") -> DataFrame:
+    """What changes in the loaded transactions when a feed file is withdrawn."""
+    from ledgerlake.plans.variants import changed_by_withdrawal
+
+    return changed_by_withdrawal(_warehouse(spark, data_dir), source_file)
+
+
 # ---- raw uploads ----------------------------------------------------------------------
 def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.sources import csv_feed
@@ -572,6 +609,18 @@ def read_feed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feed.read_feed_csv(tables.read_feed_lines(spark, data_dir))
 
 
+def load_both_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions of feed files and raw uploads, loaded into one warehouse, with the start of their bound versions."""
+    from ledgerlake.plans.variants import facts_of_both_channels
+    from ledgerlake.sources.csv_feed import parse_feed_lines
+
+    feed = _feed(spark, data_dir)
+    uploads = parse_feed_lines(tables.read_feed_lines(spark, data_dir), either_time_order=True).where(F.col("reason").isNull())
+    return facts_of_both_channels(feed, uploads, tables.read_terminal_versions(spark, data_dir),
+                                  tables.read_client_versions(spark, data_dir)).select(
+        "trans_id", "trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal", "source_file", "card_start", "terminal_start")
+
+
 def malformed_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.sources import csv_feed
 

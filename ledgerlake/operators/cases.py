@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlake.schemas import SUCCESS, SUM_TYPE
 
@@ -98,3 +98,47 @@ def investigation_worklist(hits: DataFrame, cases: DataFrame, loaded: DataFrame,
                  F.min("trans_date").alias("first_hit"), F.max("trans_date").alias("last_hit"),
                  F.sum("amt").cast(SUM_TYPE).alias("amount"))
             .join(holders, "card_num", "left"))
+
+
+def earlier_cases(cases: DataFrame) -> DataFrame:
+    """Per case with a card and an opening time: how many cases of its card were opened before it.
+
+    Counts of whole days are summed first, so a window holds one card's cases of one day.
+    """
+    dated = cases.where(F.col("card_num").isNotNull() & F.col("opened_at").isNotNull()).withColumn("_day", F.to_date("opened_at"))
+    before = Window.partitionBy("card_num").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("card_num", "_day").agg(F.count(F.lit(1)).alias("_n")).withColumn("_earlier", F.sum("_n").over(before))
+    same_day = F.rank().over(Window.partitionBy("card_num", "_day").orderBy("opened_at")) - 1
+    return (dated.withColumn("_same_day", same_day).join(days, ["card_num", "_day"])
+            .select("case_id", (F.coalesce("_earlier", F.lit(0)) + F.col("_same_day")).alias("earlier_cases")))
+
+
+def case_dossiers(cases: DataFrame, hits: DataFrame, loaded: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each case with its disputed transaction, the rules that this one hit, the card's holder, the
+    number of earlier cases, and what the card did in the 24 hours up to the transaction.
+
+    A case without a loaded transaction shows the hours up to its opening.
+    Card activity is matched by card and day, so only two days are compared.
+    """
+    types = (hits.where(F.col("trans_id").isNotNull()).groupBy("trans_id")
+             .agg(F.array_sort(F.collect_set("fraud_type")).alias("fraud_types")))
+    about = (cases.select("case_id", "card_num", "trans_id", "opened_at")
+             .join(loaded.select("trans_id", "trans_date", "amt", "terminal"), "trans_id", "left")
+             .join(types, "trans_id", "left"))
+    until = F.coalesce("trans_date", "opened_at")
+    asked = about.select("case_id", "card_num", until.alias("_until"),
+                         F.explode(F.array(F.to_date(until), F.date_sub(F.to_date(until), 1))).alias("_day"))
+    values = ["trans_id", "trans_date", "terminal", "amt", "oper_result"]
+    near = (asked.join(loaded.select("card_num", F.to_date("trans_date").alias("_day"), *values), ["card_num", "_day"])
+            .where(F.col("trans_date").between(F.col("_until") - F.expr("INTERVAL 24 HOURS"), F.col("_until")))
+            .groupBy("case_id").agg(F.array_sort(F.collect_list(F.struct("trans_date", *[v for v in values if v != "trans_date"]))).alias("_seen"))
+            .select("case_id", F.transform("_seen", lambda row: F.struct(*[row[v].alias(v) for v in values])).alias("activity")))
+    found = (about.join(holders, "card_num", "left").join(earlier_cases(cases), "case_id", "left").join(near, "case_id", "left"))
+
+    def or_none(column: str) -> Column:
+        return F.coalesce(column, F.array().cast(found.schema[column].dataType)).alias(column)
+
+    return found.select(
+        "case_id", "card_num", "trans_id", "trans_date", "amt", "terminal",
+        or_none("fraud_types"), "passport", "fio", "phone",
+        F.coalesce("earlier_cases", F.lit(0)).cast("long").alias("earlier_cases"), or_none("activity"))

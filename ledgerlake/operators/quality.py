@@ -139,6 +139,18 @@ def new_transactions(feed: DataFrame, period_start: dt.date, period_end: dt.date
     return first_file_rows(accepted_feed_rows(feed, period_start, period_end))
 
 
+def repair_wording(feed: DataFrame) -> DataFrame:
+    """Correct what is only spelled or formatted wrongly: case and outer white space of operation
+    types and results, and phones that begin with 8 in place of +7.  All else stays as it is."""
+    def spelled(column: str, allowed: list[str]) -> Column:
+        tidy = F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+        return F.coalesce(*[F.when(tidy == value.lower(), F.lit(value)) for value in allowed], F.col(column))
+
+    return feed.withColumns({
+        "oper_type": spelled("oper_type", OPER_TYPES), "oper_result": spelled("oper_result", OPER_RESULTS),
+        "phone": F.when(F.col("phone").rlike(r"^8[0-9]{10}\z"), F.concat(F.lit("+7"), F.substring("phone", 2, 10))).otherwise(F.col("phone"))})
+
+
 def corrected_transactions(accepted: DataFrame) -> DataFrame:
     """Each accepted id with its latest fact values, and what later files corrected.
 

@@ -45,12 +45,34 @@ def _typed(name: str, raw: Column) -> tuple[Column, Column]:
     return value, raw.isNotNull() & value.isNull()
 
 
-def parse_feed_lines(lines: DataFrame) -> DataFrame:
+def _in_time_order(parsed: DataFrame) -> DataFrame:
+    """Turn year-day-month times into year-month-day, without fractions, in files written that way.
+
+    A file is taken to be one when more of its times fall on the date in its
+    name if they are read so.
+    """
+    place = FEED_COLUMNS.index("trans_date")
+
+    def turned(time: Column) -> Column:
+        return F.when(time.rlike(_TS), F.regexp_replace(time, r"^(\d+)-(\d+)-(\d+) ([\d:]+).*$", "$1-$3-$2 $4")).otherwise(time)
+
+    def on_named_day(time: Column) -> Column:
+        return F.count_if(F.replace(F.left(time, F.lit(10)), F.lit("-")) == F.regexp_extract("source_file", r"(\d{8})", 1))
+
+    time = F.get("_f", F.lit(place))
+    files = parsed.groupBy("source_file").agg((on_named_day(turned(time)) > on_named_day(time)).alias("_day_first"))
+    fields = F.transform("_f", lambda field, i: F.when(i == place, turned(field)).otherwise(field))
+    return (parsed.join(files, "source_file", "left")
+            .withColumn("_f", F.when(F.col("_day_first"), fields).otherwise(F.col("_f"))).drop("_day_first"))
+
+
+def parse_feed_lines(lines: DataFrame, either_time_order: bool = False) -> DataFrame:
     """Parse raw lines (source_file, line_no, line) into typed columns plus ``reason``.
 
     Header lines (line 1) and empty lines are dropped.  ``reason`` is null for
     a good line, ``field_count`` when it does not have exactly 20 fields, or
     ``bad_<column>`` for the first column (in header order) that does not parse.
+    With ``either_time_order``, files may write times as year-day-month.
     """
     body = (lines.dropDuplicates(["source_file", "line_no"])
             .where(F.col("line_no") > 1)
@@ -58,6 +80,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("_text") != ""))
     fields = F.transform(F.split(F.col("_text"), _SPLIT, -1), _unquote)
     parsed = body.withColumn("_f", fields).withColumn("_n", F.size("_f"))
+    if either_time_order:
+        parsed = _in_time_order(parsed)
     typed = [_typed(name, F.get("_f", F.lit(i)))[0].alias(name) for i, name in enumerate(FEED_COLUMNS)]
     staged = parsed.select("source_file", "line_no", "line", "_n", "_f", *typed)
     raws = {name: F.get("_f", F.lit(i)) for i, name in enumerate(FEED_COLUMNS)}
