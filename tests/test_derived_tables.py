@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.operators.cases import rule_precision_by_label
 from ledgerlake.operators.scd import history_check
 from ledgerlake.schemas import CLIENT_ATTRS, TERMINAL_ATTRS, TERMINAL_VERSION_SCHEMA
 
@@ -141,3 +142,36 @@ def test_broken_histories_are_told_apart(spark):
         found[row.natural_id].add(row.problem)
         assert (row.entity, row.versions) == ("terminal", len(periods[row.natural_id]))
     assert found == {"gap": {"gap"}, "overlap": {"overlap", "gap"}, "open": {"several_open", "overlap"}, "backwards": {"end_not_after_start"}}
+
+
+def test_expiry_bands(spark, small_dir, stored):
+    accepted = jobs.accepted_feed_rows(spark, small_dir).collect()
+    first = [r for r in accepted if r.source_file == min(r.source_file for r in accepted)]
+    cut = dt.date(2025, 4, 1)
+    want = {}
+    for entity, key, column in (("account", "account_num", "valid_to"), ("client", "client", "passport_valid_to")):
+        low, high = min(r[column] for r in first), max(r[column] for r in first)
+        for row in stored["loaded"]:
+            day = row[column]
+            want[entity, row[key], day] = "before_cut" if low <= day < cut else "from_cut" if cut <= day <= high else "default"
+    found = jobs.expiry_bands(spark, small_dir).collect()
+    assert {(r.entity, r.natural_id, r.expiry): r.band for r in found} == want and len(found) == len(want)
+
+
+def test_profile_counts_the_rows_of_each_table(spark, small_dir, stored):
+    profile = {r.table_name: r for r in jobs.table_profile(spark, small_dir).collect()}
+    want = {"fact_transactions": "loaded", "fact_transactions_for_scd1": "loaded", "dim_terminals_hist": "terminals",
+            "dim_clients_hist": "clients", "dim_accounts_hist": "accounts", "dim_cards_hist": "cards"}
+    assert {name: profile[name].count_rows for name in want} == {name: len(stored[rows]) for name, rows in want.items()}
+    assert profile["dim_clients"].count_rows == len({r.client_id for r in stored["clients"]})
+    assert len(profile) == 11 and all(r.size_t > 0 and r.operation and r.date_last_operation for r in profile.values())
+
+
+def test_precision_of_a_rule_takes_the_last_closed_case(spark):
+    hits = spark.createDataFrame([("r", "1"), ("r", "1"), ("r", "2"), ("r", "3"), ("s", "4")], "fraud_type string, trans_id string")
+    closed = [dt.datetime(2025, 3, n) for n in range(1, 4)]
+    outcomes = spark.createDataFrame([(1, "1", closed[0], "legit"), (2, "1", closed[1], "fraud"), (3, "2", closed[2], "fraud"),
+                                      (4, "2", closed[2], "legit"), (5, "3", None, None)],
+                                     "case_id long, trans_id string, closed_at timestamp_ntz, outcome string")
+    found = {tuple(r) for r in rule_precision_by_label(hits, outcomes).collect()}
+    assert found == {("r", 3, 2, 1, 1, 0.5), ("s", 1, 0, 0, 0, None)}
