@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from ledgerlake.llm.spread import join_spread
+from ledgerlake.operators import components
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.identity import identity_link_components
+from ledgerlake.session import checkpoint
 
 
 def test_chain_hub_and_loop(spark):
@@ -20,3 +23,27 @@ def test_clients_linked_through_documents(spark):
     rows = [("a", "p1", "t1"), ("b", "p1", "t2"), ("c", "p2", "t2"), ("d", "p3", None), ("e", None, None)]
     found = identity_link_components(spark.createDataFrame(rows, "client string, passport_num string, phone string")).collect()
     assert sorted(map(tuple, found)) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+
+
+def test_no_node_table_is_broadcast(spark, monkeypatch):
+    """Node tables grow with the graph, so no join may hold one in the driver, however small its file is."""
+    plans = []
+
+    def noted(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table)
+
+    monkeypatch.setattr(components, "checkpoint", noted)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long")
+    assert components.connected_components(edges).count() == 51
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_spread_groups_are_not_broadcast(spark):
+    """Groups are repeated for each part of a key, which a small file does not show."""
+    rows = checkpoint(spark.range(100).selectExpr("id", "id % 7 as key"))
+    groups = checkpoint(spark.range(5).selectExpr("id as key", "id * 10 as value"))
+    joined = join_spread(rows, groups, ["key"], "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.value) for r in joined.collect()} == {(i, i % 7 * 10 if i % 7 < 5 else None) for i in range(100)}
