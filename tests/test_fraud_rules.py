@@ -6,6 +6,7 @@ All names, card numbers and places are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -119,3 +120,9 @@ def test_backfill_day_equals_daily_report(wh):
 def test_close_neighbours_strict_bounds(wh):
     got = {r.card_num for r in fraud.close_neighbours(wh, D, hours(1)).collect()}
     assert "M2" not in got and "M1" in got
+
+
+def test_holders_are_attached_once_for_all_rules(spark, wh):
+    """Card versions are joined for the document dates and for the holders of all hits, not for each rule."""
+    plan = fraud.fraud_report_all_days(wh, lambda d: d)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join \w+, .*card_key", plan)) == 2
