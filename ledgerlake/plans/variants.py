@@ -19,10 +19,11 @@ def with_version_starts(warehouse: Warehouse) -> DataFrame:
     def versions(history: DataFrame, key: str, start: str, *further: str) -> DataFrame:
         return history.select(key, *further, F.col("start_dt").alias(start))
 
-    return (warehouse.fact_keyed
-            .join(versions(warehouse.card_history, "card_key", "card_start", "account_key"), "card_key", "left")
-            .join(versions(warehouse.account_history, "account_key", "account_start", "client_key"), "account_key", "left")
-            .join(versions(warehouse.client_history, "client_key", "client_start"), "client_key", "left")
+    # The versions are joined with each other first, so the facts are moved once for all three.
+    cards = (versions(warehouse.card_history, "card_key", "card_start", "account_key")
+             .join(versions(warehouse.account_history, "account_key", "account_start", "client_key"), "account_key", "left")
+             .join(versions(warehouse.client_history, "client_key", "client_start"), "client_key", "left"))
+    return (warehouse.fact_keyed.join(cards, "card_key", "left")
             .join(versions(warehouse.terminal_history, "terminal_key", "terminal_start"), "terminal_key", "left"))
 
 
