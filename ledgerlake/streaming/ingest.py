@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.operators import quality
 from ledgerlake.schemas import STAGED_COLUMNS, STAGED_SCHEMA
+from ledgerlake.session import checkpoint
 from ledgerlake.sources import csv_feed
 from ledgerlake.streaming import store
 
@@ -40,14 +41,14 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, facts_path: str, quaranti
                       period: tuple[dt.date, dt.date]) -> DataFrame:
     """Validate one batch, quarantine rejects and append the new facts; returns the appended rows."""
     spark = batch.sparkSession
-    flagged = quality.flag_violations(batch.select(*STAGED_COLUMNS), *period)
-    ok, bad = quality.split_valid(flagged)
-    store.write_batch(bad, quarantine_path, batch_id)
-    new = quality.first_file_rows(quality.accepted_rows(flagged))
+    rows = quality.mark_first(quality.flag_violations(batch.select(*STAGED_COLUMNS), *period))
     earlier = store.read_batches(spark, facts_path, before=batch_id)
     if earlier is not None:
-        new = new.join(earlier.select("trans_id"), "trans_id", "left_anti")
-    new = new.withColumn("trans_day", F.to_date("trans_date"))
+        rows = (rows.join(earlier.select("trans_id", F.lit(True).alias("_known")), "trans_id", "left")
+                .withColumn(quality.FIRST_COL, F.col(quality.FIRST_COL) & F.col("_known").isNull()).drop("_known"))
+    rows = checkpoint(rows)  # both tables are written from one validation
+    store.write_batch(quality.split_valid(rows)[1], quarantine_path, batch_id)
+    new = rows.where(quality.FIRST_COL).select(*STAGED_COLUMNS).withColumn("trans_day", F.to_date("trans_date"))
     store.write_batch(new, facts_path, batch_id, ["trans_day"])
     appended = store.read_batches(spark, facts_path, only=batch_id)
     return appended if appended is not None else new.limit(0).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -8,10 +8,10 @@ transaction seen; state older than that bound (plus the rule's look-back) is
 dropped.
 
 * card alerts (multi-city, amount probing): the state holds each card's
-  recent rows.  A batch recomputes the alerts of every (card, day) its rows
-  can change -- the days of the new rows and of their successors -- and
-  replaces those keys in the alert table, so a late row that splits an
-  earlier pair also withdraws its alert.
+  recent rows, once for all kinds of alerts.  A batch recomputes the alerts of
+  every (card, day) its rows can change -- the days from a new row to the end
+  of the rule's look-back after it -- and replaces those keys in the alert
+  table, so a late row that splits an earlier pair also withdraws its alert.
 * daily turnover: totals per (day, type, result) are updated with each
   batch's deltas; distinct cards use a state of (group, card) pairs kept only
   for days that can still receive rows.
@@ -27,9 +27,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.operators import fraud
 from ledgerlake.schemas import SUM_TYPE
+from ledgerlake.session import checkpoint
 from ledgerlake.streaming import store
 
 ALERT_ROW = ["trans_id", "card_num", "trans_date", "terminal_city", "oper_result", "amt"]
+REPORT_ROW = ALERT_ROW + ["oper_type"]
 
 
 def _hits(rows: DataFrame, kind: str) -> DataFrame:
@@ -40,36 +42,31 @@ def _hits(rows: DataFrame, kind: str) -> DataFrame:
     raise ValueError(kind)
 
 
-def card_alert_batch(new_rows: DataFrame, batch_id: int, state_path: str, alerts_path: str, kind: str,
+def card_alert_batch(new_rows: DataFrame, batch_id: int, state_path: str, alerts_paths: dict[str, str],
                      lateness: dt.timedelta = dt.timedelta(days=3),
                      look_back: dt.timedelta = dt.timedelta(hours=1)) -> None:
+    """Update the alert table of each kind in ``alerts_paths`` with one batch of new facts."""
     spark = new_rows.sparkSession
-    new = new_rows.select(*ALERT_ROW).withColumn("_new", F.lit(True))
+    new = new_rows.select(*ALERT_ROW)
     prev_state = store.latest_batch(spark, state_path, before=batch_id)
-    combined = new if prev_state is None else \
-        prev_state.select(*ALERT_ROW).withColumn("_new", F.lit(False)).unionByName(new)
-    combined = combined.cache()
-    w = Window.partitionBy("card_num").orderBy("trans_date", "trans_id")
-    # A new row can change the hits of itself and of the next three rows of its card.
-    days = [F.to_date("trans_date")] + [F.to_date(F.lead("trans_date", i).over(w)) for i in (1, 2, 3)]
-    touched = (combined.withColumn("_days", F.array_compact(F.array(*days))).where("_new")
-               .select("card_num", F.explode("_days").alias("alert_day"))
-               .distinct())
-    hits = _hits(combined.drop("_new"), kind).withColumn("alert_day", F.to_date("trans_date"))
-    fresh = (hits.join(touched, ["card_num", "alert_day"])
-             .groupBy("card_num", "alert_day").agg(F.max("trans_date").alias("alert_ts")))
-    prev_alerts = store.latest_batch(spark, alerts_path, before=batch_id)
-    if prev_alerts is None:
-        alerts = fresh
-    else:
-        alerts = prev_alerts.join(touched, ["card_num", "alert_day"], "left_anti").unionByName(fresh)
-    store.write_batch(alerts, alerts_path, batch_id)
+    combined = (new if prev_state is None else prev_state.select(*ALERT_ROW).unionByName(new)).cache()
+    # A hit and the rows that decide it lie within the look-back, so a new row changes no later hits.
+    days = F.array_distinct(F.array(F.to_date("trans_date"), F.to_date(F.col("trans_date") + F.lit(look_back))))
+    touched = new.select("card_num", F.explode(days).alias("alert_day")).distinct().withColumn("_touched", F.lit(True))
+    for kind, alerts_path in alerts_paths.items():
+        alerts = (_hits(combined, kind).groupBy("card_num", F.to_date("trans_date").alias("alert_day"))
+                  .agg(F.max("trans_date").alias("alert_ts")).withColumn("_fresh", F.lit(True)))
+        prev_alerts = store.latest_batch(spark, alerts_path, before=batch_id)
+        if prev_alerts is not None:
+            alerts = alerts.unionByName(prev_alerts.withColumn("_fresh", F.lit(False)))
+        alerts = (alerts.join(touched, ["card_num", "alert_day"], "left")
+                  .where(F.col("_fresh") == F.coalesce("_touched", F.lit(False))))
+        store.write_batch(alerts.select("card_num", "alert_day", "alert_ts"), alerts_path, batch_id)
     newest = combined.agg(F.max("trans_date").alias("m")).first()["m"]
+    state = combined
     if newest is not None:
         keep_from = dt.datetime.combine(newest.date() - lateness - dt.timedelta(days=1), dt.time()) - look_back
-        state = combined.where(F.col("trans_date") >= F.lit(keep_from).cast("timestamp_ntz")).drop("_new")
-    else:
-        state = combined.drop("_new")
+        state = combined.where(F.col("trans_date") >= F.lit(keep_from).cast("timestamp_ntz"))
     store.write_batch(state, state_path, batch_id)
     combined.unpersist()
 
@@ -89,6 +86,7 @@ def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_p
     pairs = rows.select(g, "card_num").distinct()
     prev_pairs = store.latest_batch(spark, state_path, before=batch_id)
     new_pairs = pairs if prev_pairs is None else pairs.join(prev_pairs, ["_g", "card_num"], "left_anti")
+    new_pairs = checkpoint(new_pairs)
     d_cards = new_pairs.groupBy("_g").agg(F.count(F.lit(1)).alias("d_cards"))
     delta = delta.join(d_cards, "_g", "left")
     prev = store.latest_batch(spark, totals_path, before=batch_id)
@@ -105,7 +103,7 @@ def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_p
                           add_amt.cast(SUM_TYPE).alias("amount"),
                           (F.coalesce("cards", F.lit(0)) + F.coalesce("d_cards", F.lit(0))).cast("long").alias("cards"))
     store.write_batch(totals.select("_g.*", "transactions", "amount", "cards"), totals_path, batch_id)
-    all_pairs = pairs if prev_pairs is None else prev_pairs.unionByName(new_pairs)
+    all_pairs = new_pairs if prev_pairs is None else prev_pairs.unionByName(new_pairs)
     newest = rows.agg(F.max("trans_day").alias("m")).first()["m"]
     if newest is not None:
         all_pairs = all_pairs.where(F.col("_g.trans_day") >= F.lit(newest - lateness - dt.timedelta(days=1)))
