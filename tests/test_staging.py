@@ -13,3 +13,9 @@ def test_staging_sorts_the_feed_once(spark):
     staged = checkpoint(spark.createDataFrame([], STAGED_SCHEMA))
     plan = quality.new_transactions(staged, dt.date(2025, 3, 1), dt.date(2025, 4, 1))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
+def test_repaired_rows_are_checked_where_the_feed_was_moved_to(spark):
+    staged = checkpoint(spark.createDataFrame([], STAGED_SCHEMA))
+    plan = quality.flag_repaired(staged, dt.date(2025, 3, 1), dt.date(2025, 4, 1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
