@@ -66,3 +66,29 @@ def test_worklist_leaves_out_hits_taken_up(spark):
 def test_worklist_over_tables(spark, small_dir):
     rows = jobs.investigation_worklist(spark, small_dir)
     assert rows.count() == rows.select("card_num").distinct().count() > 0
+
+
+def test_facts_are_read_once_for_both_window_rules(spark):
+    """Made-up facts: three falling declines in one city, then a success in another."""
+    import datetime as dt
+    from types import SimpleNamespace
+
+    from ledgerlake.operators import fraud
+    from ledgerlake.schemas import DECLINE, FRAUD_AMOUNT_PROBING, FRAUD_MULTI_CITY, SUCCESS
+
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    day = dt.date(2025, 3, 10)
+    rows = [(day, str(i), "C1", 1, dt.datetime(2025, 3, 10, 9, 3 * i), city, result, 100 - i)
+            for i, (city, result) in enumerate([("A", DECLINE)] * 3 + [("B", SUCCESS)])]
+    schema = ("report_day date, trans_id string, card_num string, card_key long, trans_date timestamp_ntz, terminal_city string, "
+              "oper_result string, amt long")
+    facts = spark.createDataFrame(rows, schema).mapInArrow(noted, schema)
+    hits = fraud._series_hits(SimpleNamespace(with_city=lambda f: f), facts, ["card_num"]).collect()
+    assert {(h.trans_id, h.fraud_type) for h in hits} == {("3", FRAUD_MULTI_CITY), ("3", FRAUD_AMOUNT_PROBING)}
+    assert read.value == 4
