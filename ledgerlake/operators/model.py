@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions.columns import norm_city
 from ledgerlake.functions.time import epoch_micros, hours
 from ledgerlake.operators.cases import transaction_labels
-from ledgerlake.operators.series import HALO, carry_previous, with_halo
+from ledgerlake.operators.series import BUCKET, HALO, carry_previous
 from ledgerlake.schemas import DECLINE, DEPOSIT, PAYMENT, WITHDRAWAL
 
 FEATURES = [
@@ -46,16 +46,15 @@ def features(loaded: DataFrame) -> DataFrame:
     """One feature row per loaded transaction."""
     base = loaded.select("trans_id", "card_num", "trans_date", "amt", "oper_type", "oper_result", "terminal_type",
                          "terminal_city", "passport_valid_to", "valid_to")
-    prev = carry_previous(base.withColumn("_city", norm_city()), "card_num", "trans_date", "trans_id",
-                          ["_city", "oper_result", "amt"])
-    h = with_halo(base.select("trans_id", "card_num", "trans_date"), "trans_date", hours(1))
-    w = Window.partitionBy("card_num", "_bucket").orderBy(epoch_micros("trans_date")).rangeBetween(-(hours(1) - 1), 0)
-    uses = h.withColumn("uses_last_hour", F.count(F.lit(1)).over(w)).where(~F.col(HALO)) \
-        .select("trans_id", "uses_last_hour")
+    # Weeks of a card stay together for both look-backs, so the transactions are moved once.
+    rows = carry_previous(base.withColumn("_city", norm_city()), "card_num", "trans_date", "trans_id",
+                          ["_city", "oper_result", "amt"], bucket_us=hours(7 * 24), halo_us=hours(1))
+    w = Window.partitionBy("card_num", BUCKET).orderBy(epoch_micros("trans_date")).rangeBetween(-(hours(1) - 1), 0)
+    rows = rows.withColumn("uses_last_hour", F.count(F.lit(1)).over(w)).where(~F.col(HALO))
     day = F.to_date("trans_date")
     gap_s = (epoch_micros("trans_date") - epoch_micros("prev_trans_date")) / 1e6
     amt = F.col("amt").cast("double")
-    f = prev.join(uses, "trans_id", "left").select(
+    f = rows.select(
         "trans_id",
         F.log1p(F.greatest(F.coalesce(amt, F.lit(0.0)), F.lit(0.0))).alias("log_amt"),
         F.col("amt").isNull().cast("double").alias("amt_missing"),
@@ -81,7 +80,9 @@ def train_and_score(loaded: DataFrame, cases: DataFrame, seed: int = 17, train_s
     feats = features(loaded).cache()
     labels = transaction_labels(cases).select(
         "trans_id", F.when(F.col("label") == "fraud", 1.0).when(F.col("label") == "legit", 0.0).alias("label"))
-    labelled = feats.join(labels.where(F.col("label").isNotNull()), "trans_id")
+    # In order of their ids, so that the model doesn't depend on how the transactions were dealt.
+    labelled = (feats.join(labels.where(F.col("label").isNotNull()), "trans_id")
+                .repartition("trans_id").sortWithinPartitions("trans_id"))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("trans_id")), F.lit(100))
     train = labelled.where(bucket < int(train_share * 100))
     hold = labelled.where(bucket >= int(train_share * 100))

@@ -57,3 +57,18 @@ def test_range_count_with_halo(spark):
     wb = Window.partitionBy("card", "_bucket").orderBy(epoch_micros("ts")).rangeBetween(-(minutes(10) - 1), 0)
     got = h.withColumn("n", F.count(F.lit(1)).over(wb)).where(~F.col(HALO)).select("trans_id", "n")
     assert sorted(plain.collect()) == sorted(got.collect())
+
+
+def test_features_look_back_across_weeks(spark):
+    from ledgerlake.operators.model import features
+    from tests.helpers import feed_df, feed_row
+
+    # Made-up transactions around the turn of a week (Thursday, 00:00), with a gap of two weeks.
+    times = [dt.datetime(2025, 3, 5, 22), dt.datetime(2025, 3, 5, 23, 30), dt.datetime(2025, 3, 6, 0, 10),
+             dt.datetime(2025, 3, 6, 0, 20), dt.datetime(2025, 3, 21, 12)]
+    found = features(feed_df(spark, [feed_row(str(i), t, amt=f"{100 - i}.00") for i, t in enumerate(times)]))
+    rows = {r["trans_id"]: r for r in found.collect()}
+    assert [rows[str(i)]["uses_last_hour"] for i in range(5)] == [1, 1, 2, 3, 1]
+    assert [rows[str(i)]["amt_drop"] for i in range(5)] == [0, 1, 1, 1, 1]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
