@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.plans.warehouse import Warehouse
 from ledgerlake.schemas import FEED_COLUMNS
+from ledgerlake.session import checkpoint
 
 STARTS = ["card_start", "account_start", "client_start", "terminal_start"]
 
@@ -31,14 +32,15 @@ def facts_of_both_channels(feed: DataFrame, uploads: DataFrame, terminals: DataF
     """Load feed and upload files into one warehouse by the date in their names, a day's feed files first.
 
     The place of a file is written before its name, so the order of names is
-    the order of loads; the facts come back with the plain name.
+    the order of loads; the facts come back with the plain name.  A load reads
+    its feed several times, so the uploads are parsed once and stored before it.
     """
     day = F.regexp_extract("source_file", r"\d{8}", 0)
 
     def placed(rows: DataFrame, channel: str) -> DataFrame:
         return rows.select(*FEED_COLUMNS, F.concat(day, F.lit(channel), "source_file").alias("source_file"))
 
-    both = placed(feed, " 1 ").unionByName(placed(uploads, " 2 "))
+    both = placed(feed, " 1 ").unionByName(checkpoint(placed(uploads, " 2 ")))
     return with_version_starts(Warehouse(both, terminals, clients)).withColumn(
         "source_file", F.regexp_replace("source_file", r"^\d{8} \d ", ""))
 

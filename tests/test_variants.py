@@ -10,7 +10,7 @@ from ledgerlake import jobs
 from ledgerlake.operators.cases import case_dossiers
 from ledgerlake.plans.variants import changed_by_withdrawal, facts_of_both_channels
 from ledgerlake.plans.warehouse import Warehouse
-from ledgerlake.schemas import FEED_COLUMNS
+from ledgerlake.schemas import FEED_COLUMNS, STAGED_SCHEMA
 from ledgerlake.sources import tables
 from ledgerlake.sources.csv_feed import parse_feed_lines
 
@@ -49,6 +49,20 @@ def test_uploads_and_feed_load_in_order_of_their_dates(spark):
     assert found["1"].card_start == found["2"].card_start == at(4, 0) and found["2"].terminal_start == at(5, 0)
 
 
+def test_uploads_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    uploads = feed_df(spark, [feed_row("2", at(5), source_file="upload_20250305.csv")]).mapInArrow(noted, STAGED_SCHEMA)
+    feed = feed_df(spark, [feed_row("1", at(5))])
+    found = facts_of_both_channels(feed, uploads, empty_terminals(spark), empty_clients(spark)).collect()
+    assert {r.trans_id for r in found} == {"1", "2"} and read.value == 1
+
+
 def test_a_withdrawn_file_leaves_what_a_load_without_it_gives(spark):
     rows = [feed_row("1", at(10), source_file="txn_20250310.csv"),
             feed_row("2", at(11), phone="+79000000002", source_file="txn_20250311.csv"),  # opens a client version
