@@ -39,17 +39,26 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) ->
 
 def ingest_feed_batch(batch: DataFrame, batch_id: int, facts_path: str, quarantine_path: str,
                       period: tuple[dt.date, dt.date]) -> DataFrame:
-    """Validate one batch, quarantine rejects and append the new facts; returns the appended rows."""
+    """Validate one batch, quarantine rejects and append the new facts; returns the appended rows.
+
+    Only rows whose id comes again, in the batch or in earlier facts, are
+    moved and compared; all others are checked and written where they are read.
+    """
     spark = batch.sparkSession
-    rows = quality.mark_first(quality.flag_violations(batch.select(*STAGED_COLUMNS), *period))
+    batch = batch.select(*STAGED_COLUMNS).persist()
+    ids = batch.select("trans_id")
     earlier = store.read_batches(spark, facts_path, before=batch_id)
+    marks = checkpoint(quality.repeat_marks(ids if earlier is None else ids.unionByName(earlier.select("trans_id"))))
+    alone, repeated = quality.checked_parts(batch, *period, marks)
     if earlier is not None:
-        rows = (rows.join(earlier.select("trans_id", F.lit(True).alias("_known")), "trans_id", "left")
-                .withColumn(quality.FIRST_COL, F.col(quality.FIRST_COL) & F.col("_known").isNull()).drop("_known"))
-    rows = checkpoint(rows)  # both tables are written from one validation
+        known = quality.mark_repeated(earlier.select("trans_id"), marks).where("_repeated").select("trans_id", F.lit(True).alias("_known"))
+        repeated = (repeated.join(known, "trans_id", "left")
+                    .withColumn(quality.FIRST_COL, F.col(quality.FIRST_COL) & F.col("_known").isNull()).drop("_known"))
+    rows = alone.unionByName(checkpoint(repeated))  # both tables are written from one comparison
     store.write_batch(quality.split_valid(rows)[1], quarantine_path, batch_id)
     new = rows.where(quality.FIRST_COL).select(*STAGED_COLUMNS).withColumn("trans_day", F.to_date("trans_date"))
     store.write_batch(new, facts_path, batch_id, ["trans_day"])
+    batch.unpersist()
     appended = store.read_batches(spark, facts_path, only=batch_id)
     return appended if appended is not None else new.limit(0).withColumn("batch_id", F.lit(batch_id).cast("long"))
 

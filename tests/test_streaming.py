@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerlake.operators import quality
 from ledgerlake.schemas import STAGED_SCHEMA
 from ledgerlake.streaming import ingest, stateful
 from tests.helpers import feed_df, feed_row
@@ -35,3 +36,23 @@ def test_a_late_row_withdraws_the_alert_of_the_next_day(spark, tmp_path):
     evening, night = dt.datetime(2025, 3, 10, 23, 50), dt.datetime(2025, 3, 11, 0, 10)
     assert batch(0, feed_row("1", evening, city="A"), feed_row("2", night, city="B")) == {(11, 0)}
     assert batch(1, feed_row("3", evening + dt.timedelta(minutes=5), city="B")) == {(10, 23)}
+
+
+def test_only_rows_whose_id_comes_again_are_compared(spark, tmp_path, monkeypatch):
+    compared, flag = [], quality.flag_violations
+
+    def noted(feed, *args, **kw):
+        compared.append(sorted(r.trans_id for r in feed.select("trans_id").collect()))
+        return flag(feed, *args, **kw)
+
+    monkeypatch.setattr(quality, "flag_violations", noted)
+    at, period = dt.datetime(2025, 3, 10, 9), (dt.date(2025, 3, 1), dt.date(2025, 4, 1))
+
+    def added(number, *ids):
+        rows = feed_df(spark, [feed_row(i, at) for i in ids])
+        facts = ingest.ingest_feed_batch(rows, number, str(tmp_path / "facts"), str(tmp_path / "quarantine"), period)
+        return sorted(r.trans_id for r in facts.collect())
+
+    assert added(0, "1", "2", "2", "3") == ["1", "2", "3"]
+    assert added(1, "3", "4") == ["4"]
+    assert compared == [["2", "2"], ["3"]]
