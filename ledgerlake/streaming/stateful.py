@@ -76,14 +76,16 @@ def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_p
     """Add one batch of new facts to the daily turnover totals.
 
     Groups are joined on one struct key, so a null type or result is a group
-    of its own (struct equality treats null fields as equal).
+    of its own (struct equality treats null fields as equal).  The batch is
+    summed per group and card in one pass; the rest works on these sums.
     """
     spark = new_rows.sparkSession
     group = ["trans_day", "oper_type", "oper_result"]
     g = F.struct(*group).alias("_g")
-    rows = new_rows.withColumn("trans_day", F.to_date("trans_date"))
-    delta = rows.groupBy(g).agg(F.count(F.lit(1)).alias("d_tx"), F.sum("amt").cast(SUM_TYPE).alias("d_amt"))
-    pairs = rows.select(g, "card_num").distinct()
+    sums = checkpoint(new_rows.withColumn("trans_day", F.to_date("trans_date")).groupBy(g, "card_num")
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("amt").alias("amt")))
+    delta = sums.groupBy("_g").agg(F.sum("n").alias("d_tx"), F.sum("amt").cast(SUM_TYPE).alias("d_amt"))
+    pairs = sums.select("_g", "card_num")
     prev_pairs = store.latest_batch(spark, state_path, before=batch_id)
     new_pairs = pairs if prev_pairs is None else pairs.join(prev_pairs, ["_g", "card_num"], "left_anti")
     new_pairs = checkpoint(new_pairs)
@@ -104,7 +106,7 @@ def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_p
                           (F.coalesce("cards", F.lit(0)) + F.coalesce("d_cards", F.lit(0))).cast("long").alias("cards"))
     store.write_batch(totals.select("_g.*", "transactions", "amount", "cards"), totals_path, batch_id)
     all_pairs = new_pairs if prev_pairs is None else prev_pairs.unionByName(new_pairs)
-    newest = rows.agg(F.max("trans_day").alias("m")).first()["m"]
+    newest = sums.agg(F.max("_g.trans_day").alias("m")).first()["m"]
     if newest is not None:
         all_pairs = all_pairs.where(F.col("_g.trans_day") >= F.lit(newest - lateness - dt.timedelta(days=1)))
     store.write_batch(all_pairs, state_path, batch_id)

@@ -56,3 +56,18 @@ def test_only_rows_whose_id_comes_again_are_compared(spark, tmp_path, monkeypatc
     assert added(0, "1", "2", "2", "3") == ["1", "2", "3"]
     assert added(1, "3", "4") == ["4"]
     assert compared == [["2", "2"], ["3"]]
+
+
+def test_turnover_reads_a_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = dt.datetime(2025, 3, 10, 9)
+    rows = feed_df(spark, [feed_row("1", at), feed_row("2", at), feed_row("3", at, card="C2", amt=None)])
+    stateful.turnover_batch(rows.mapInArrow(noted, STAGED_SCHEMA), 0, str(tmp_path / "state"), str(tmp_path / "totals"))
+    assert [(r.transactions, int(r.amount), r.cards) for r in stateful.final_snapshot(spark, str(tmp_path / "totals")).collect()] == [(3, 200, 2)]
+    assert read.value == 3
