@@ -27,12 +27,11 @@ def run_feed_ingest(spark: SparkSession, landing: str, work_dir: str, period: tu
     hook = None
     if with_reports:
         def hook(facts: DataFrame, batch_id: int) -> None:
-            facts = facts.select(*stateful.REPORT_ROW).cache()
+            facts = facts.select(*stateful.REPORT_ROW)
             stateful.card_alert_batch(facts, batch_id, store.join_path(work_dir, "card_alerts", "state"),
                                       {kind: store.join_path(work_dir, kind, "alerts") for kind in ("multi_city", "amount_probing")})
             stateful.turnover_batch(facts, batch_id, store.join_path(work_dir, "turnover", "state"),
                                     store.join_path(work_dir, "turnover", "totals"))
-            facts.unpersist()
     q = ingest.start_feed_ingest(spark, landing, out, ckpt, period, on_facts=hook)
     q.awaitTermination()
     return ingest.ingested_facts(spark, out)

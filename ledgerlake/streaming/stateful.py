@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.operators import fraud
-from ledgerlake.schemas import SUM_TYPE
+from ledgerlake.schemas import FRAUD_AMOUNT_PROBING, FRAUD_MULTI_CITY, SUM_TYPE
 from ledgerlake.session import checkpoint
 from ledgerlake.streaming import store
 
@@ -34,12 +34,13 @@ ALERT_ROW = ["trans_id", "card_num", "trans_date", "terminal_city", "oper_result
 REPORT_ROW = ALERT_ROW + ["oper_type"]
 
 
-def _hits(rows: DataFrame, kind: str) -> DataFrame:
-    if kind == "multi_city":
-        return fraud._city_pairs(rows, "card_num")
-    if kind == "amount_probing":
-        return fraud._probing_hits(rows, "card_num")
-    raise ValueError(kind)
+ALERT_KINDS = {"multi_city": FRAUD_MULTI_CITY, "amount_probing": FRAUD_AMOUNT_PROBING}
+
+
+def card_alerts_of(rows: DataFrame) -> DataFrame:
+    """The latest hit of each kind, card and day; the rows are moved and sorted once for all kinds."""
+    return (fraud.window_rule_hits(rows, ["card_num"]).groupBy("fraud_type", "card_num", F.to_date("trans_date").alias("alert_day"))
+            .agg(F.max("trans_date").alias("alert_ts")))
 
 
 def card_alert_batch(new_rows: DataFrame, batch_id: int, state_path: str, alerts_paths: dict[str, str],
@@ -49,26 +50,27 @@ def card_alert_batch(new_rows: DataFrame, batch_id: int, state_path: str, alerts
     spark = new_rows.sparkSession
     new = new_rows.select(*ALERT_ROW)
     prev_state = store.latest_batch(spark, state_path, before=batch_id)
-    combined = (new if prev_state is None else prev_state.select(*ALERT_ROW).unionByName(new)).cache()
+    combined = new if prev_state is None else prev_state.select(*ALERT_ROW).unionByName(new)
+    key = ["card_num", "alert_day"]
+    found = checkpoint(card_alerts_of(combined))
     # A hit and the rows that decide it lie within the look-back, so a new row changes no later hits.
     days = F.array_distinct(F.array(F.to_date("trans_date"), F.to_date(F.col("trans_date") + F.lit(look_back))))
-    touched = new.select("card_num", F.explode(days).alias("alert_day")).distinct().withColumn("_touched", F.lit(True))
+    touched = new.select("card_num", F.explode(days).alias("alert_day"))
     for kind, alerts_path in alerts_paths.items():
-        alerts = (_hits(combined, kind).groupBy("card_num", F.to_date("trans_date").alias("alert_day"))
-                  .agg(F.max("trans_date").alias("alert_ts")).withColumn("_fresh", F.lit(True)))
+        alerts = found.where(F.col("fraud_type") == ALERT_KINDS[kind]).select(*key, "alert_ts", F.lit(True).alias("_fresh"))
         prev_alerts = store.latest_batch(spark, alerts_path, before=batch_id)
         if prev_alerts is not None:
             alerts = alerts.unionByName(prev_alerts.withColumn("_fresh", F.lit(False)))
-        alerts = (alerts.join(touched, ["card_num", "alert_day"], "left")
-                  .where(F.col("_fresh") == F.coalesce("_touched", F.lit(False))))
-        store.write_batch(alerts.select("card_num", "alert_day", "alert_ts"), alerts_path, batch_id)
+        # Few days of a card have an alert, so only these are looked for among the new rows.
+        changed = touched.join(alerts, key, "left_semi").distinct().withColumn("_touched", F.lit(True))
+        alerts = alerts.join(changed, key, "left").where(F.col("_fresh") == F.coalesce("_touched", F.lit(False)))
+        store.write_batch(alerts.select(*key, "alert_ts"), alerts_path, batch_id)
     newest = combined.agg(F.max("trans_date").alias("m")).first()["m"]
     state = combined
     if newest is not None:
         keep_from = dt.datetime.combine(newest.date() - lateness - dt.timedelta(days=1), dt.time()) - look_back
         state = combined.where(F.col("trans_date") >= F.lit(keep_from).cast("timestamp_ntz"))
     store.write_batch(state, state_path, batch_id)
-    combined.unpersist()
 
 
 def turnover_batch(new_rows: DataFrame, batch_id: int, state_path: str, totals_path: str,

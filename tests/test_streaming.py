@@ -58,6 +58,26 @@ def test_only_rows_whose_id_comes_again_are_compared(spark, tmp_path, monkeypatc
     assert compared == [["2", "2"], ["3"]]
 
 
+def test_both_kinds_of_alerts_come_from_one_pass(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = [dt.datetime(2025, 3, 10, 9, minute) for minute in range(4)]
+    rows = feed_df(spark, [feed_row(str(i), t, city="B" if i == 1 else "A", amt=str(90 - i), result="Отказ" if i < 3 else "Успешно")
+                           for i, t in enumerate(at)])
+    paths = {kind: str(tmp_path / kind) for kind in ("multi_city", "amount_probing")}
+    found = stateful.card_alerts_of(rows.mapInArrow(noted, STAGED_SCHEMA))
+    stateful.card_alert_batch(rows, 0, str(tmp_path / "state"), paths)
+    assert {r.alert_ts for r in found.collect()} == {at[2], at[3]}
+    assert read.value == 4
+    assert [r.alert_ts for r in stateful.final_snapshot(spark, paths["multi_city"]).collect()] == [at[2]]
+    assert [r.alert_ts for r in stateful.final_snapshot(spark, paths["amount_probing"]).collect()] == [at[3]]
+
+
 def test_turnover_reads_a_batch_once(spark, tmp_path):
     read = spark.sparkContext.accumulator(0)
 
